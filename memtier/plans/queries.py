@@ -237,7 +237,7 @@ def validate_stored_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_point_per_pool(spark: SparkSession, root: str) -> DataFrame:
-    return tiers.latest_point_per_key(tiers.current_points(fine_tier(spark, root)))
+    return tiers.latest_point_per_key(tiers.current_points(fine_tier(spark, root), strict=False))
 
 
 # --- roll-ups -----------------------------------------------------------------

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from memtier.schemas import TOPIC_RECORD
 
-_KAFKA_COLUMNS = [
-    F.col("topic"),
-    F.col("partition").cast("int").alias("kafka_partition"),
-    F.col("offset").cast("bigint").alias("kafka_offset"),
-    F.col("key").cast("string").alias("msg_key"),
-    F.col("value").cast("string").alias("value"),
-    F.col("timestamp").alias("broker_ts"),
-]
+def _kafka_columns():
+    return [
+        F.col("topic"),
+        F.col("partition").cast("int").alias("kafka_partition"),
+        F.col("offset").cast("bigint").alias("kafka_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("broker_ts"),
+    ]
 
 
 def _split(path: str) -> tuple[str, str | None]:
@@ -35,7 +36,7 @@ def _split(path: str) -> tuple[str, str | None]:
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None = None) -> DataFrame:
     """Topic records as a batch: landed Parquet at ``path``, or a Kafka topic."""
     if kafka:
-        return spark.read.format("kafka").options(**kafka).load().select(*_KAFKA_COLUMNS)
+        return spark.read.format("kafka").options(**kafka).load().select(*_kafka_columns())
     return spark.read.schema(TOPIC_RECORD).parquet(path)
 
 
@@ -47,7 +48,7 @@ def read_topic_stream(
 ) -> DataFrame:
     """Topic records as a stream with the declared record schema."""
     if kafka:
-        return spark.readStream.format("kafka").options(**kafka).load().select(*_KAFKA_COLUMNS)
+        return spark.readStream.format("kafka").options(**kafka).load().select(*_kafka_columns())
     folder, name = _split(path)
     reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
     if name:
