@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from memtier.functions.clocks import clock_as_utc, clock_as_wall_time, offset_minutes
 from memtier.operators import analytics, extras, landed, messages, rollup, stats, tiers
 from memtier.schemas import MINUTE_MS, STREAM_TIER_SIZES_MS
-from memtier.sources.tables import read_tier, table_path
+from memtier.sources.tables import read_tier, spread, table_path
 from memtier.sources.topic import read_topic
 
 UTC = dt.timezone.utc
@@ -45,7 +45,7 @@ def coarse_tier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, "heap_snapshots"))
+    return spread(spark.read.parquet(table_path(root, "heap_snapshots")))
 
 
 def _readings(spark, root, **kw) -> DataFrame:

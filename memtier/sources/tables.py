@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from memtier.schemas import TIER
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than the cluster has cores over all of them.
+
+    A landed table stored as a single large row group reads as one task, and
+    parsing its JSON would then run on one core. Only such inputs are
+    redistributed (round robin); a table with at least one split per core,
+    which is every table at scale, is returned untouched and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtier.schemas import TOPIC_RECORD
+from memtier.sources.tables import spread
 
 def _kafka_columns():
     return [
@@ -37,7 +38,7 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None
     """Topic records as a batch: landed Parquet at ``path``, or a Kafka topic."""
     if kafka:
         return spark.read.format("kafka").options(**kafka).load().select(*_kafka_columns())
-    return spark.read.schema(TOPIC_RECORD).parquet(path)
+    return spread(spark.read.schema(TOPIC_RECORD).parquet(path))
 
 
 def read_topic_stream(
