@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtier.functions.numbers import exact_sum, truncating_div
@@ -126,6 +126,8 @@ def rollup_daily_runs(
     time span divided by the bucket size (about 5,200 rows for 18 days),
     never by the data volume; it is then broadcast against the versions.
     """
+    if anchor is None:
+        raise ValueError("the 5-minute tier is empty: bootstrap it before replaying refreshes")
     size_us = size_ms * 1000
     anchor_us = to_micros(anchor)
     first_us, last_us = to_micros(first_run), to_micros(last_run)
@@ -139,8 +141,6 @@ def rollup_daily_runs(
     steps = F.call_function("div", seen - F.lit(first_us), F.lit(run_every_us)) + F.lit(1)
     run_us = F.when(seen < F.lit(first_us), F.lit(first_us)).otherwise(F.lit(first_us) + steps * F.lit(run_every_us))
     runs = first_write.select("hi", run_us.alias("run_us")).where(F.col("run_us") <= F.lit(last_us))
-    from pyspark.sql import Window
-
     # Bounded by the replayed span / bucket size (see docstring): one partition is fine.
     later = Window.orderBy(F.col("hi").desc()).rowsBetween(Window.unboundedPreceding, -1)
     emitted = (
@@ -149,7 +149,7 @@ def rollup_daily_runs(
         .select("hi", F.timestamp_micros("run_us").alias("as_of"))
     )
     visible = rows.join(F.broadcast(emitted), "hi").where(F.col("written_at") < F.col("as_of"))
-    points = current_points(visible.drop("as_of").withColumnRenamed("hi", "_hi"), strict=True)
-    # current_points groups by (key, time); the bucket of a point follows from its time.
+    points = current_points(visible.drop("as_of", "hi"), strict=True)
+    # The bucket of a resolved point follows from its time.
     bucketed = points.withColumn("time", bucket_end_after(F.col("time"), F.lit(anchor_us), size_us))
     return _finish(bucketed.groupBy("key", "time").agg(*rollup_aggs()), ("key", "time"))
