@@ -12,10 +12,34 @@ def reading_lines(readings: DataFrame) -> DataFrame:
     return readings.select(line.alias("line"))
 
 
-def write_lines(lines: DataFrame, prefix: str, batch_time_ms: int) -> str | None:
-    """Writes lines to ``<prefix>_<batch time ms>``; no folder when there are none."""
+def _hadoop_path(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def batch_exported(spark, prefix: str, batch_id: int) -> bool:
+    """Whether a folder of ``prefix`` already holds the marker of this batch."""
+    fs, pattern = _hadoop_path(spark, f"{prefix}_*/_batch_{batch_id}")
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def write_lines(lines: DataFrame, prefix: str, batch_time_ms: int, batch_id: int | None = None) -> str | None:
+    """Writes lines to ``<prefix>_<batch time ms>``; no folder when there are none.
+
+    With ``batch_id`` a marker file (ignored by readers, its name starts with
+    an underscore) records the batch, and a replay of an exported batch is
+    skipped instead of writing a second folder.
+    """
+    spark = lines.sparkSession
+    if batch_id is not None and batch_exported(spark, prefix, batch_id):
+        return None
     if lines.isEmpty():
         return None
     path = f"{prefix}_{batch_time_ms}"
     lines.write.mode("overwrite").text(path)
+    if batch_id is not None:
+        fs, marker = _hadoop_path(spark, f"{path}/_batch_{batch_id}")
+        fs.create(marker, True).close()
     return path

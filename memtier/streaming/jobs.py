@@ -201,7 +201,7 @@ def start_text_export(source: DataFrame, prefix: str, checkpoint: str, trigger:
     def export(batch: DataFrame, batch_id: int) -> None:
         elems = messages.pool_elements(batch).where(F.col("name").isNotNull())
         lines = text_sink.reading_lines(elems.select(F.col("name").alias("key"), F.col("utilization").alias("v")))
-        text_sink.write_lines(lines, prefix, _batch_time_ms())
+        text_sink.write_lines(lines, prefix, _batch_time_ms(), batch_id)
 
     writer = recs.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
