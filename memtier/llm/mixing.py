@@ -119,7 +119,8 @@ def mix_sources(docs: DataFrame, share: float = 1.5, max_epochs: float = 2.0, se
     with one id share the draw. An empty table gives no rows.
     """
     rows = stage(_measured(docs, seed), "mixing")
-    return _times(rows, plan_mix(rows, share, max_epochs)).select(
+    plan = stage(plan_mix(rows, share, max_epochs), "mixing-plan")  # few rows, which Spark then can see
+    return _times(rows, plan).select(
         "doc_id", "size", "source_size", "target", F.round(F.col("size") * F.col("times")).cast("long").alias("taken")
     )
 
