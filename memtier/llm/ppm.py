@@ -36,7 +36,7 @@ END = b" "
 #: Kinds of rows of a block: words, grams by trie level from 1 up, contexts by level above
 #: CONTEXTS, and texts, which come last.
 WORDS, CONTEXTS, TEXTS = 0, 50, 100
-_PIECE = 1 << 22
+_PIECE = 1 << 20
 
 
 def _pieces(text: bytes, order: int) -> Iterator[bytes]:
@@ -66,6 +66,7 @@ class _Gathered:
         self._order = order
         self._words, self._seen = Counter(), set()
         self._open: dict[bool, list[bytes]] = {True: [], False: []}
+        self._size = {True: 0, False: 0}
         self._grams: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, text: bytes, learns: bool) -> None:
@@ -73,14 +74,15 @@ class _Gathered:
         (self._words if learns else self._seen).update(words)
         for piece in _pieces(text, self._order):
             self._open[learns].append(piece)
-            if sum(map(len, self._open[learns][-1:])) >= _PIECE or len(self._open[learns]) >= 2000:
+            self._size[learns] += len(piece)
+            if self._size[learns] >= _PIECE:
                 self._count(learns)
 
     def _count(self, learns: bool) -> None:
         if self._open[learns]:
             grams, counts = np.unique(_grams(self._open[learns], self._order), return_counts=True)
             self._grams.append((grams, counts * learns))
-            self._open[learns] = []
+            self._open[learns], self._size[learns] = [], 0
 
     def rows(self) -> Iterator[tuple[int, np.ndarray | list[bytes], np.ndarray]]:
         """(kind, keys, counts): words, grams of the full order, and the contexts of every level."""
@@ -204,7 +206,7 @@ class ContextTrie:
 
 
 def _gather(order: int):
-    schema = pa.schema({"block": pa.int64(), "kind": pa.int32(), "word": pa.binary(), "key": pa.int64(), "n": pa.int64()})
+    schema = pa.schema({"block": pa.int64(), "kind": pa.int32(), "data": pa.binary(), "key": pa.int64(), "n": pa.int64()})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, _Gathered] = defaultdict(lambda: _Gathered(order))
@@ -236,38 +238,39 @@ def _score(order: int, tokens: int, distinct: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts, trie, words = None, defaultdict(list), None, {}
         for batch in batches:
-            blocks, kinds, keys, counts = (batch[c].to_numpy(zero_copy_only=False) for c in ("block", "kind", "key", "n"))
+            blocks, kinds, counts = (batch[c].to_numpy() for c in ("block", "kind", "n"))
             edges = np.flatnonzero(np.diff(blocks) | np.diff(kinds)) + 1
             for low, high in zip([0, *edges], [*edges, len(blocks)], strict=True):
                 if low == high:
                     continue
                 if block != blocks[low]:
                     block, parts, trie, words = blocks[low], defaultdict(list), None, {}
+                data, keys = (batch[c].slice(low, high - low) for c in ("data", "key"))
                 if kinds[low] == WORDS:
                     scores = np.log10(counts[low:high] + 1) + unknown
-                    words.update(zip(batch["word"].slice(low, high - low).to_pylist(), scores.tolist(), strict=True))
+                    words.update(zip(data.to_pylist(), scores.tolist(), strict=True))
                     continue
                 if kinds[low] != TEXTS:
-                    parts[int(kinds[low])].append((keys[low:high], counts[low:high]))
+                    parts[int(kinds[low])].append((keys.to_numpy(), counts[low:high]))
                     continue
                 if trie is None:
                     levels = {k: tuple(map(np.concatenate, zip(*p, strict=True))) for k, p in parts.items()}
                     trie, parts = ContextTrie(levels, order), defaultdict(list)
-                texts = batch["text"].slice(low, high - low).to_pylist()
+                texts = data.to_pylist()
                 rows = []
                 for text, whole in zip(texts, trie.score(texts), strict=True):
                     each = np.fromiter(map(words.__getitem__, [*words_of(text), END]), np.float64)
                     rows.append((len(each), int((each > unknown + 1e-12).sum()), float(each.sum()), whole))
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low), batch["learns"].slice(low, high - low), *columns],
+                    [keys, pa.array(counts[low:high] == 1), *columns],
                     ["doc_id", "learns", "n_tokens", "n_known", "base_score", "score"],
                 )
 
     return score
 
 
-def score_texts(docs: DataFrame, learns: Column, order: int = 4, block_bytes: int = 48 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, order: int = 4, block_bytes: int = 24 << 20) -> DataFrame:
     """Scores every text by models of the texts for which ``learns`` holds.
 
     Takes ``doc_id`` and ``text``; other columns are ignored but for those in
@@ -288,9 +291,9 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 4, block_bytes: in
     given = given.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(ceil(size / block_bytes) or 1)))
 
     dealt = given.select("block", "text", "learns").repartition("block")
-    gathered = stage(dealt.mapInArrow(_gather(order), "block long, kind int, word binary, key long, n long"), "block-counts")
+    gathered = stage(dealt.mapInArrow(_gather(order), "block long, kind int, data binary, key long, n long"), "block-counts")
     counts = stage(
-        gathered.where(F.col("kind") < CONTEXTS).groupBy("kind", "word", "key").agg(F.sum("n").alias("n")).where("n > 0"),
+        gathered.where(F.col("kind") < CONTEXTS).groupBy("kind", "data", "key").agg(F.sum("n").alias("n")).where("n > 0"),
         "corpus-counts",
     )
     tokens, distinct = counts.where(F.col("kind") == WORDS).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -307,21 +310,17 @@ def score_texts(docs: DataFrame, learns: Column, order: int = 4, block_bytes: in
     reached = gathered.where(F.col("kind") > CONTEXTS).select(
         "block", (F.col("kind") - CONTEXTS).alias("kind"), F.col("key").alias("context")
     )
-    grams = reached.join(trie, ["kind", "context"]).select("block", "kind", F.lit(None).alias("word"), "key", "n")
+    grams = reached.join(trie, ["kind", "context"]).select("block", "kind", F.lit(None).cast("binary").alias("data"), "key", "n")
     words = (
         gathered.where(F.col("kind") == WORDS)
-        .select("block", "word")
-        .join(counts.where(F.col("kind") == WORDS).select("word", "n"), "word", "left")
-        .select("block", F.lit(WORDS), "word", F.lit(0).cast("long"), F.coalesce("n", F.lit(0)))
-    )
-    parts = grams.union(words).select(
-        "*", F.lit(None).cast("long").alias("doc_id"), F.lit(False).alias("learns"), F.lit(None).cast("binary").alias("text")
-    )
-    texts = given.select(
-        "block", F.lit(TEXTS), F.lit(None), F.lit(0).cast("long"), F.lit(0).cast("long"), F.col("doc_id").cast("long"), "learns", "text"
+        .select("block", "data")
+        .join(counts.where(F.col("kind") == WORDS).select("data", "n"), "data", "left")
+        .select("block", F.lit(WORDS), "data", F.lit(0).cast("long"), F.coalesce("n", F.lit(0)))
     )
+    texts = given.select("block", F.lit(TEXTS), "text", F.col("doc_id").cast("long"), F.col("learns").cast("long"))
     scored = (
-        parts.union(texts)
+        grams.union(words)
+        .union(texts)
         .repartition("block")
         .sortWithinPartitions("block", "kind")
         .mapInArrow(

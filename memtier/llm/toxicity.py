@@ -91,8 +91,19 @@ class Matcher:
 
     def __post_init__(self):
         self._trie = LexiconTrie(self.misspellable)
-        sizes = [len(t) for t in self.misspellable]
-        self._sizes = range(min(sizes, default=0) - 1, max(sizes, default=-2) + 2)
+        # one edit leaves the first or the last half of a term as it is
+        self._heads = frozenset(t[: len(t) // 2] for t in self.misspellable)
+        self._tails = frozenset(t[len(t) // 2 :] for t in self.misspellable)
+        self._head_lengths, self._tail_lengths = (sorted({len(t) for t in x}) for x in (self._heads, self._tails))
+
+    def _may_be_misspelt(self, word: str) -> bool:
+        for length in self._head_lengths:
+            if word[:length] in self._heads:
+                return True
+        for length in self._tail_lengths:
+            if word[-length:] in self._tails:
+                return True
+        return False
 
     def _judge(self, token: str) -> tuple[str, bool] | None:
         word = token.strip(_EDGES)
@@ -102,7 +113,7 @@ class Matcher:
             for length in _STEM_LENGTHS:
                 if word[:length] in self.stems and len(word) >= length:
                     return word[:length] + STEM, False
-        if len(word) in self._sizes:
+        if self._may_be_misspelt(word):
             near = self._trie.within(word, 1)
             if near:
                 return min(near)[1], True
@@ -168,7 +179,7 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1,
 
 def _terms_of(text: str | None) -> set[str]:
     words = {t.strip(_EDGES) for t in (text or "").lower().split()}
-    words = {w for w in words if _SHORTEST <= len(w) <= 40}
+    words = {w for w in words if _SHORTEST <= len(w) <= 40 and w.isalpha()}
     return words | {w[:n] + STEM for w in words for n in _STEM_LENGTHS if len(w) > n}
 
 
@@ -235,7 +246,8 @@ def train_toxicity(
     )
     exact = _lexicon([(r["term"], r["toxic"], r["clean"]) for r in counts], n_toxic, n_clean, least_odds)
     exact = dict(sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:max_terms])
-    whole = [t for t in exact if not t.endswith(STEM) and len(t) > _SHORTEST]
+    has_stem = lambda t: any(t[:n] + STEM in exact for n in _STEM_LENGTHS)
+    whole = [t for t in exact if not t.endswith(STEM) and len(t) > _SHORTEST and not has_stem(t)]
     draft = ToxicityModel(exact, dict.fromkeys(whole, 0.0), np.zeros(4))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
