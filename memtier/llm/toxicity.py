@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 OPENING, CLOSING = "\"“„«‹'‘", "\"”“»›'’"
 WINDOW = 8
 QUOTED = 0.3
+#: The share of toxic documents that must have a term for its misspellings to be looked for.
+COMMON = 0.01
 STEM = "*"
 _EDGES = string.punctuation + OPENING + CLOSING + "…–—¿¡"
 _SHORTEST, _STEM_LENGTHS = 4, range(5, 9)
@@ -247,7 +249,8 @@ def train_toxicity(
     exact = _lexicon([(r["term"], r["toxic"], r["clean"]) for r in counts], n_toxic, n_clean, least_odds)
     exact = dict(sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:max_terms])
     has_stem = lambda t: any(t[:n] + STEM in exact for n in _STEM_LENGTHS)
-    whole = [t for t in exact if not t.endswith(STEM) and len(t) > _SHORTEST and not has_stem(t)]
+    common = {r["term"] for r in counts if r["toxic"] >= COMMON * n_toxic}  # misspellings of rare terms are rarer still
+    whole = [t for t in exact if t in common and not t.endswith(STEM) and len(t) > _SHORTEST and not has_stem(t)]
     draft = ToxicityModel(exact, dict.fromkeys(whole, 0.0), np.zeros(4))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
