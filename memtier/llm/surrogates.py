@@ -144,7 +144,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     )
     pieces = F.split("text", ENTITY, -1)
     woven = F.array_join(F.zip_with(pieces, F.col("new.new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
-    return given.join(stage(replacements, "replacements"), "document", "left").select(
+    # one plan at every size, not a broadcast while replacements are few
+    return given.join(stage(replacements, "replacements").hint("merge"), "document", "left").select(
         "doc_id",
         F.when(F.col("new").isNotNull(), woven).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.size("new"), F.lit(0)).alias("n_entities"),
