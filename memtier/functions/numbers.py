@@ -17,9 +17,17 @@ def lenient_long(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), text.try_cast(_DECIMAL).try_cast("bigint"))
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def not_a_number(text: Column) -> Column:
-    """True where text is present but cannot be read as a 64-bit number."""
-    return text.isNotNull() & lenient_long(text).isNull()
+    """True where text is present but is not a number."""
+    return text.isNotNull() & lenient_long(text).isNull() & ~text.rlike(_NUMBER)
+
+
+def out_of_range(text: Column) -> Column:
+    """True where text is a number that 64 bits cannot hold."""
+    return F.coalesce(text.rlike(_NUMBER) & lenient_long(text).isNull(), F.lit(False))
 
 
 def strict_long(text: Column) -> Column:

@@ -19,7 +19,8 @@ Acceptance, first reason that applies:
   bad_number     some ``utilization`` is text that is not a number
   no_event_time  no integer ``metadata.ms`` (event-time mode only)
 Within an accepted record, a non-null pool element without a name is
-rejected on its own as ``no_name``; null elements are skipped but keep
+rejected on its own as ``no_name``, and one whose utilization exceeds 64 bits
+as ``bad_number``; the other elements stay. Null elements are skipped but keep
 their place in the 0-based ``pos`` numbering.
 """
 
@@ -30,7 +31,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memtier.functions.numbers import lenient_long, not_a_number, strict_long
+from memtier.functions.numbers import lenient_long, not_a_number, out_of_range, strict_long
 from memtier.functions.timecols import millis_to_ts
 from memtier.schemas import CORRUPT_COLUMN, MESSAGE_TEXT_SCHEMA
 
@@ -62,6 +63,7 @@ _POOL_FIELDS = {
     "utilization": lambda e: F.coalesce(lenient_long(e["utilization"]), F.lit(0)),
     "name": lambda e: e["name"],
     "size": lambda e: F.coalesce(lenient_long(e["size"]), F.lit(0)),
+    "oversized": lambda e: out_of_range(e["utilization"]),
 }
 
 
@@ -87,12 +89,16 @@ def records(
     fields: Iterable[str] = ("event_ms",),
     pool_fields: Iterable[str] | None = ("name", "utilization"),
     event_time: bool = True,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """One row per record id with ``reason`` (null when accepted) and the asked fields.
 
     ``pools`` (when ``pool_fields`` is given) is the heap_info list reduced to
     those fields, null elements kept in place; it is null for rejected records
-    and empty when the list is null, empty or missing.
+    and empty when the list is null, empty or missing. Elements with an
+    oversized utilization are null too, unless ``oversized`` is asked for.
+    ``deduplicate`` can be turned off where the source gives each record once,
+    as a checkpointed Kafka stream does; no record id is then kept in state.
     """
     m = F.col("_m")
     reason = rejection_reason(m, event_time)
@@ -104,13 +110,16 @@ def records(
             reason.isNull(),
             F.transform(
                 heap,
-                lambda e: F.when(e.isNotNull(), F.struct(*[_POOL_FIELDS[f](e).alias(f) for f in pool_fields])),
+                lambda e: F.when(
+                    e.isNotNull() & (F.lit("oversized" in pool_fields) | ~out_of_range(e["utilization"])),
+                    F.struct(*[_POOL_FIELDS[f](e).alias(f) for f in pool_fields]),
+                ),
             ),
         )
     parsed = parse_payload(raw).select(*RECORD_ID, reason.alias("reason"), *[c.alias(n) for n, c in payload.items()])
     # On a batch this plans as groupBy(id).agg(first(...)); on a stream it is a
     # stateful de-duplication keyed by record id.
-    return parsed.dropDuplicates(list(RECORD_ID))
+    return parsed.dropDuplicates(list(RECORD_ID)) if deduplicate else parsed
 
 
 def accepted(recs: DataFrame) -> DataFrame:
@@ -132,6 +141,7 @@ def readings(
     record_fields: Iterable[str] = (),
     pool_fields: Iterable[str] = (),
     event_time: bool = True,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Keyed readings: one row per named pool element of an accepted record.
 
@@ -146,7 +156,7 @@ def readings(
     rec = (time_field,) + tuple(f for f in record_fields if f != time_field)
     # Rejected records carry null pools and explode to nothing, so no filter
     # on the parsed columns is needed before the explode.
-    recs = records(raw, rec, ("name", "utilization") + extra_pool, event_time)
+    recs = records(raw, rec, ("name", "utilization") + extra_pool, event_time, deduplicate)
     elems = pool_elements(recs).where(F.col("name").isNotNull())
     ts = millis_to_ts(F.col("event_ms")) if event_time else F.col("broker_ts")
     return elems.select(
@@ -169,13 +179,16 @@ def rejects(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     stream there is one de-duplication state, not two.
     """
     fields = tuple(fields)
-    recs = records(raw, fields, ("name",), event_time=True)
+    recs = records(raw, fields, ("name", "oversized"), event_time=True)
     exploded = recs.select(*RECORD_ID, "reason", *fields, F.posexplode_outer("pools").alias("pos", "_p"))
     whole = F.col("reason").isNotNull()
     nameless = F.col("_p").isNotNull() & F.col("_p.name").isNull()
-    return exploded.where(whole | nameless).select(
+    oversized = F.coalesce(F.col("_p.oversized"), F.lit(False))
+    return exploded.where(whole | nameless | oversized).select(
         *RECORD_ID,
         F.when(~whole, F.col("pos")).cast("int").alias("pos"),
-        F.coalesce(F.col("reason"), F.lit(REASON_NO_NAME)).alias("reason"),
+        F.coalesce(
+            F.col("reason"), F.when(nameless, F.lit(REASON_NO_NAME)).otherwise(F.lit(REASON_BAD_NUMBER))
+        ).alias("reason"),
         *fields,
     )

@@ -63,9 +63,16 @@ def current_versions(tier: DataFrame) -> DataFrame:
 
 
 def in_range(tier_or_points: DataFrame, lo, hi, column: str = "time") -> DataFrame:
-    """Rows with lo < time <= hi (a row at lo is out, one at hi is in)."""
-    t = F.col(column)
-    return tier_or_points.where((t > as_column(lo)) & (t <= as_column(hi)))
+    """Rows with lo < time <= hi (a row at lo is out, one at hi is in).
+
+    Where the rows have the partition column ``day``, its bounds are stated
+    too, so the scan skips other days.
+    """
+    t, low, high = F.col(column), as_column(lo), as_column(hi)
+    within = (t > low) & (t <= high)
+    if column == "time" and "day" in tier_or_points.columns:
+        within = within & F.col("day").between(utc_day(low), utc_day(high))
+    return tier_or_points.where(within)
 
 
 def unpack(points: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from memtier.functions.clocks import clock_as_utc, clock_as_wall_time, offset_minutes
 from memtier.operators import analytics, extras, landed, messages, rollup, stats, tiers
 from memtier.schemas import MINUTE_MS, STREAM_TIER_SIZES_MS
-from memtier.sources.tables import read_tier, spread, table_path
+from memtier.session import new_run_dir
+from memtier.sources.tables import read_tier, read_written, table_path
 from memtier.sources.topic import read_topic
 
 UTC = dt.timezone.utc
@@ -45,7 +46,7 @@ def coarse_tier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, "heap_snapshots")))
+    return spark.read.parquet(table_path(root, "heap_snapshots"))
 
 
 def _readings(spark, root, **kw) -> DataFrame:
@@ -61,6 +62,13 @@ def scalar(df: DataFrame):
     return df.first()[0]
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Writes a job's output table to a new run folder and reads it back."""
+    path = f"{new_run_dir(rows.sparkSession, name)}/{name}"
+    rows.write.parquet(path)
+    return read_written(rows.sparkSession, path, rows.schema)
+
+
 # --- messages -------------------------------------------------------------
 
 
@@ -91,8 +99,9 @@ def explode_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_malformed(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected records and nameless pool elements, each with a reason."""
-    return messages.rejects(topic(spark, root)).select("kafka_partition", "kafka_offset", "pos", "reason")
+    """Rejected records and pool elements, written with text and reason to a quarantine table."""
+    written = _written(messages.rejects(topic(spark, root), ("value", "broker_ts")), "quarantine")
+    return written.select("kafka_partition", "kafka_offset", "pos", "reason")
 
 
 def extra_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +242,8 @@ def resume_point(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_stored_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return tiers.validation_failures(fine_tier(spark, root))
+    """Stored points that break a rule, reported to a validation table."""
+    return _written(tiers.validation_failures(fine_tier(spark, root)), "validation")
 
 
 def latest_point_per_pool(spark: SparkSession, root: str) -> DataFrame:

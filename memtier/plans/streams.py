@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from memtier.operators import landed, rollup, stats, tiers
 from memtier.plans import jobs
 from memtier.plans.queries import REBUILD_ANCHOR, pool_stats_1min, snapshots, topic
-from memtier.schemas import STREAM_TIER_SIZES_MS
+from memtier.schemas import STREAM_TIER_SIZES_MS, TOPIC_RECORD
 from memtier.session import new_run_dir
 from memtier.sinks import jdbc, topic as topic_sink
-from memtier.sources.tables import read_tier, table_path
+from memtier.sources.tables import read_tier, read_written, table_path
 from memtier.sources.topic import read_topic_stream
 from memtier.streaming import jobs as sj
 
@@ -75,16 +75,17 @@ def sink_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
 def source_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "landing")
     sj.start_source_landing(topic_stream(spark, root), f"{run}/records", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/records").select("kafka_partition", "kafka_offset", "msg_key", "value", "broker_ts")
+    return read_written(spark, f"{run}/records", TOPIC_RECORD).select("kafka_partition", "kafka_offset", "msg_key", "value", "broker_ts")
 
 
 def land_messages(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "typed")
-    q1 = sj.start_landing(topic_stream(spark, root), f"{run}/messages", f"{run}/_checkpoints/messages")
+    stream = topic_stream(spark, root)
+    q1 = sj.start_landing(stream, f"{run}/messages", f"{run}/_checkpoints/messages")
     q2 = sj.start_quarantine(topic_stream(spark, root), f"{run}/quarantine", f"{run}/_checkpoints/quarantine")
     q1.awaitTermination()
     q2.awaitTermination()
-    return spark.read.parquet(f"{run}/messages").select(
+    return read_written(spark, f"{run}/messages", sj.typed_messages(stream).schema).select(
         "kafka_partition", "kafka_offset", *sj.TYPED_FIELDS, "heap_info"
     )
 
@@ -92,7 +93,8 @@ def land_messages(spark: SparkSession, root: str) -> DataFrame:
 def microbatch_stats(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "microbatch")
     sj.start_microbatch_stats(topic_stream(spark, root), f"{run}/stats", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/stats").select(
+    schema = "key string, min_value long, max_value long, avg_value long, time timestamp, batch_id int"
+    return read_written(spark, f"{run}/stats", schema).select(
         "batch_id", "key", "time", "min_value", "max_value", "avg_value"
     )
 
@@ -100,13 +102,14 @@ def microbatch_stats(spark: SparkSession, root: str) -> DataFrame:
 def console_preview(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "console")
     sj.start_console_preview(topic_stream(spark, root), f"{run}/_checkpoint", f"{run}/preview").awaitTermination()
-    return spark.read.parquet(f"{run}/preview")
+    schema = "key string, time timestamp, min_value long, max_value long, avg_value long, batch_id int"
+    return read_written(spark, f"{run}/preview", schema)
 
 
 def text_export(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "text")
     sj.start_text_export(topic_stream(spark, root), f"{run}/out/readings", f"{run}/_checkpoint").awaitTermination()
-    return spark.read.text(f"{run}/out/readings_*").select(F.col("value").alias("line"))
+    return read_written(spark, f"{run}/out/readings_*", "value string", "text").select(F.col("value").alias("line"))
 
 
 def publish_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/memtier/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    local = spark.sparkContext.master.startswith("local")
+    if local and ("://" not in path or path.startswith("file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from memtier.sources.tables import read_written
+
+_NOTE = T.StructType([T.StructField("value", T.StringType())])
 
 
 def reading_lines(readings: DataFrame) -> DataFrame:
@@ -12,34 +17,27 @@ def reading_lines(readings: DataFrame) -> DataFrame:
     return readings.select(line.alias("line"))
 
 
-def _hadoop_path(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def batch_exported(spark, prefix: str, batch_id: int) -> bool:
-    """Whether a folder of ``prefix`` already holds the marker of this batch."""
-    fs, pattern = _hadoop_path(spark, f"{prefix}_*/_batch_{batch_id}")
-    found = fs.globStatus(pattern)
-    return found is not None and len(found) > 0
+def first_time(spark: SparkSession, path: str, now_ms: int) -> int:
+    """The time noted at ``path`` by an earlier run; notes and returns ``now_ms`` if there is none."""
+    noted = read_written(spark, path, _NOTE, "text").first()
+    if noted is None:
+        spark.range(1).select(F.lit(str(now_ms)).alias("value")).write.mode("overwrite").text(path)
+        return now_ms
+    return int(noted["value"])
 
 
-def write_lines(lines: DataFrame, prefix: str, batch_time_ms: int, batch_id: int | None = None) -> str | None:
+def write_lines(lines: DataFrame, prefix: str, batch_time_ms: int) -> str | None:
     """Writes lines to ``<prefix>_<batch time ms>``; no folder when there are none.
 
-    With ``batch_id`` a marker file (ignored by readers, its name starts with
-    an underscore) records the batch, and a replay of an exported batch is
-    skipped instead of writing a second folder.
+    Writing again at the same time replaces the folder. The lines are read
+    whole in either case, as a streaming batch must be.
     """
-    spark = lines.sparkSession
-    if batch_id is not None and batch_exported(spark, prefix, batch_id):
-        return None
-    if lines.isEmpty():
-        return None
-    path = f"{prefix}_{batch_time_ms}"
-    lines.write.mode("overwrite").text(path)
-    if batch_id is not None:
-        fs, marker = _hadoop_path(spark, f"{path}/_batch_{batch_id}")
-        fs.create(marker, True).close()
-    return path
+    lines.persist()
+    try:
+        if not lines.count():
+            return None
+        path = f"{prefix}_{batch_time_ms}"
+        lines.write.mode("overwrite").text(path)
+        return path
+    finally:
+        lines.unpersist()

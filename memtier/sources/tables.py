@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from memtier.schemas import TIER
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan with fewer splits than the cluster has cores over all of them.
-
-    A landed table stored as a single large row group reads as one task, and
-    parsing its JSON would then run on one core. Only such inputs are
-    redistributed (round robin); a table with at least one split per core,
-    which is every table at scale, is returned untouched and never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -30,11 +18,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", **options) -> DataFrame:
+    """A table that a job writes, by its declared schema; empty if nothing was written yet."""
+    try:
+        return spark.read.format(fmt).schema(schema).options(**options).load(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_tier(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """A stored tier in its declared form: key, time, agg_values, written_at.
 
-    Works for a single file, a folder partitioned by ``day``, or any format
-    with a Spark connector (for example a Cassandra table via its connector).
+    A tier partitioned by ``day`` keeps that column, so that range reads skip
+    the other days. A Parquet tier that does not exist yet is empty. Any
+    format with a Spark connector works (a Cassandra table, for example).
     """
-    df = spark.read.format(fmt).options(**options).load(path)
-    return df.select(*TIER.fieldNames())
+    if fmt == "parquet":
+        df = read_written(spark, path, TIER, **options)
+    else:
+        df = spark.read.format(fmt).options(**options).load(path)
+    return df.select(*TIER.fieldNames(), *(c for c in df.columns if c == "day"))

@@ -33,25 +33,30 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def use_rocksdb(spark: SparkSession) -> None:
     """Keeps streaming state in RocksDB (disk-backed) unless already chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
-        try:
-            spark.conf.set(key, ROCKSDB)
-        except Exception:
-            pass
+    if not spark.sparkContext.getConf().contains(key):
+        spark.conf.set(key, ROCKSDB)
 
 
 def _trigger(writer, trigger: Mapping | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def tier_stats(source: DataFrame, sizes_ms: Sequence[int], watermark_delay: str | None = None) -> DataFrame:
-    """Streaming statistics for every tier size from one parse and one aggregation."""
-    r = messages.readings(source)
+def tier_stats(
+    source: DataFrame, sizes_ms: Sequence[int], watermark_delay: str | None = None, deduplicate: bool = True
+) -> DataFrame:
+    """Streaming statistics for every tier size from one parse and one aggregation.
+
+    With ``watermark_delay`` a window is dropped from state once no reading of
+    at most that delay can fall into it: windows are stamped with their end,
+    which may lie the largest size ahead of the newest reading, so that size
+    is added to the delay.
+    """
+    r = messages.readings(source, deduplicate=deduplicate)
     sizes = F.array(*[F.lit(int(s)).cast("bigint") for s in sizes_ms])
     tiered = r.select("key", "ts", "v", F.explode(sizes).alias("resolution_ms"))
     tiered = tiered.withColumn("time", window_end(F.col("ts"), F.col("resolution_ms")))
     if watermark_delay:
-        tiered = tiered.withWatermark("time", watermark_delay)
+        tiered = tiered.withWatermark("time", f"{watermark_delay} {max(sizes_ms)} milliseconds")
     agg = tiered.groupBy("resolution_ms", "key", "time").agg(*stats.stats_aggs("v"))
     return stats.finish_stats(agg, ("resolution_ms", "key", "time"))
 
@@ -63,15 +68,17 @@ def start_tier_stream(
     trigger: Mapping | None = None,
     watermark_delay: str | None = None,
     query_name: str | None = None,
+    deduplicate: bool = True,
 ) -> StreamingQuery:
     """Upserts per-pool statistics into one tier table per window size.
 
     ``tier_paths`` maps a window size in ms to its tier table. Each
     micro-batch's updated windows are appended with one write stamp; the
-    latest write of a point wins when the tier is read.
+    latest write of a point wins when the tier is read. Turn ``deduplicate``
+    off for a Kafka source, whose checkpointed stream gives each record once.
     """
     use_rocksdb(source.sparkSession)
-    updates = tier_stats(source, list(tier_paths), watermark_delay)
+    updates = tier_stats(source, list(tier_paths), watermark_delay, deduplicate)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -151,15 +158,15 @@ def _batch_time_ms() -> int:
 def start_microbatch_stats(source: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
     """Per micro-batch statistics per pool, stamped with the batch's processing time.
 
-    No aggregation state crosses batches (only the record de-duplication);
+    No state crosses batches: copies of a record count once within a batch;
     each batch's rows go to their own ``batch_id`` partition, overwritten on
     replay so a replay does not add rows.
     """
     use_rocksdb(source.sparkSession)
-    recs = messages.records(source, ("event_ms",), ("name", "utilization"))
+    recs = messages.records(source, ("event_ms",), ("name", "utilization"), deduplicate=False)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        elems = messages.pool_elements(batch).where(F.col("name").isNotNull())
+        elems = messages.pool_elements(batch.dropDuplicates(list(messages.RECORD_ID))).where(F.col("name").isNotNull())
         r = elems.select(F.col("name").alias("key"), F.col("utilization").alias("v"))
         out = stats.key_stats(r).withColumn("time", F.timestamp_millis(F.lit(_batch_time_ms())))
         out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
@@ -182,12 +189,17 @@ def start_console_preview(
     updates = tier_stats(source, [60000]).drop("resolution_ms")
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(rows)
-        head.show(rows, truncate=False)
-        if record_path:
-            head.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(record_path)
+        batch.persist()
+        try:
+            batch.count()  # a batch must be read whole for its state to be committed
+            head = batch.limit(rows)
+            head.show(rows, truncate=False)
+            if record_path:
+                head.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("batch_id").parquet(record_path)
+        finally:
+            batch.unpersist()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(show).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -201,7 +213,9 @@ def start_text_export(source: DataFrame, prefix: str, checkpoint: str, trigger:
     def export(batch: DataFrame, batch_id: int) -> None:
         elems = messages.pool_elements(batch).where(F.col("name").isNotNull())
         lines = text_sink.reading_lines(elems.select(F.col("name").alias("key"), F.col("utilization").alias("v")))
-        text_sink.write_lines(lines, prefix, _batch_time_ms(), batch_id)
+        # a replay of the batch goes to the folder of its first run
+        time_ms = text_sink.first_time(source.sparkSession, f"{checkpoint}/export-times/{batch_id}", _batch_time_ms())
+        text_sink.write_lines(lines, prefix, time_ms)
 
     writer = recs.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
