@@ -46,7 +46,7 @@ def fingerprint(text: bytes | None, length: int) -> int:
 
 
 class DistanceTree:
-    """A Burkhard-Keller tree of integers under the Hamming distance."""
+    """A Burkhard-Keller tree of distinct integers under the Hamming distance."""
 
     def __init__(self):
         self._root: tuple[int, dict] | None = None
