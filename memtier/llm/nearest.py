@@ -40,15 +40,17 @@ class CollisionIndex:
         self._order = np.argsort(projected, axis=0, kind="stable").T.copy()
         self._sorted = np.take_along_axis(projected.T, self._order, axis=1)
         self._needed = ceil(COLLISIONS * lines)
+        self._usual = 0.0
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, growth: float = 1.25) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of up to ``k`` neighbours other than ``query_id``, nearest first."""
         centres = query @ self._lines
         spread = max(float(np.abs(self._sorted - centres[:, None]).max()), 1e-300)
-        radius = max(self._start(centres, k), spread * 1e-6)
+        # any start is right; one near the last query's radius saves steps
+        radius = max(self._usual / growth**2 or self._start(centres, k), spread * 1e-6)
         low = np.array([np.searchsorted(line, c) for line, c in zip(self._sorted, centres, strict=True)])
         high = low.copy()
-        hits = np.zeros(len(self._ids), np.int32)
+        hits = np.zeros(len(self._ids), np.int64)
         verified = np.full(len(self._ids), np.nan)
         others = self._ids != query_id
         while True:
@@ -57,10 +59,12 @@ class CollisionIndex:
                 left, right = np.searchsorted(line, centre - reach), np.searchsorted(line, centre + reach, "right")
                 fresh += [self._order[i, left : low[i]], self._order[i, high[i] : right]]
                 low[i], high[i] = min(left, low[i]), max(right, high[i])
-            hits += np.bincount(np.concatenate(fresh), minlength=len(hits)).astype(np.int32)
+            hits += np.bincount(np.concatenate(fresh), minlength=len(hits))
             chosen = np.flatnonzero((hits >= self._needed) & np.isnan(verified) & others)
-            verified[chosen] = np.sqrt(((self._vectors[chosen] - query) ** 2).sum(axis=1))
+            apart = self._vectors[chosen] - query
+            verified[chosen] = np.sqrt(np.einsum("ij,ij->i", apart, apart))
             if (verified <= radius).sum() >= k or reach > spread:
+                self._usual = radius
                 known = np.flatnonzero(~np.isnan(verified))
                 best = known[np.lexsort((self._ids[known], verified[known]))[:k]]
                 return self._ids[best], verified[best]
