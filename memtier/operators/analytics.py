@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memtier.functions.timecols import millis_to_ts, utc_day, utc_hour
+from memtier.functions.timecols import millis_to_ts, utc_day, utc_hour, window_end
+from memtier.functions.numbers import exact_sum
 from memtier.operators.messages import RECORD_ID
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
@@ -133,3 +134,58 @@ def duplicate_payloads(raw: DataFrame) -> DataFrame:
         "copies",
         "value",
     )
+
+
+def fleet_capacity_daily(readings: DataFrame) -> DataFrame:
+    """Memory that each pool has and uses per day, from every device's last report.
+
+    Takes readings with sensor_id, broker_ts, allocated and size. Those
+    without a sensor_id are left out. Per device, pool and day one fixed-size
+    row is kept by the aggregate, so no device's readings meet in one place.
+    """
+    order = F.struct("ts", "broker_ts", "kafka_partition", "kafka_offset", "pos")
+    last = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id", "key", utc_day(F.col("ts")).alias("day"))
+        .agg(F.max_by(F.struct("size", "allocated"), order).alias("last"))
+    )
+    return last.groupBy("day", "key").agg(
+        F.count("*").alias("devices"),
+        exact_sum(F.col("last.size")).alias("total_size"),
+        exact_sum(F.col("last.allocated")).alias("total_allocated"),
+    )
+
+
+def tier_gaps(tier: DataFrame, readings: DataFrame) -> DataFrame:
+    """Runs of minutes that a stored 1-minute tier lacks, per pool.
+
+    A run is ``lost`` if the topic has readings for its minutes and ``silent``
+    if it has none. Only distinct minutes per pool are compared, a number
+    bounded by the time covered.
+    """
+    minute = lambda t: F.call_function("div", F.unix_micros(t), F.lit(60_000_000))
+    aligned = F.pmod(F.unix_micros("time"), F.lit(60_000_000)) == 0
+    stored = tier.where(aligned).select("key", minute(F.col("time")).alias("m"), F.lit(True).alias("stored"))
+    reported = readings.select("key", minute(window_end(F.col("ts"), 60_000)).alias("m"), F.lit(False).alias("stored"))
+    seen = stored.union(reported).groupBy("key", "m").agg(F.max("stored").alias("stored"))
+
+    by_minute = Window.partitionBy("key").orderBy("m")
+    silent = (
+        seen.withColumn("first", F.lag("m").over(by_minute) + 1)
+        .where("first < m")
+        .select("key", "first", (F.col("m") - 1).alias("last"), F.lit("silent").alias("cause"))
+    )
+    lost = (
+        seen.where(~F.col("stored"))
+        .withColumn("run", F.col("m") - F.row_number().over(by_minute))
+        .groupBy("key", "run")
+        .agg(F.min("m").alias("first"), F.max("m").alias("last"))
+        .select("key", "first", "last", F.lit("lost").alias("cause"))
+    )
+    return silent.union(lost).select(
+        "key",
+        F.timestamp_seconds(F.col("first") * 60).alias("first_minute"),
+        F.timestamp_seconds(F.col("last") * 60).alias("last_minute"),
+        "cause",
+        (F.col("last") - F.col("first") + 1).alias("minutes"),
+    )

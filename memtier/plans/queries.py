@@ -314,3 +314,15 @@ def top_pools_daily_peak(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duplicate_payloads(topic(spark, root))
+
+
+def fleet_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Memory per pool and day across the fleet, for capacity planning."""
+    r = _readings(spark, root, record_fields=("sensor_id", "broker_ts"), pool_fields=("allocated", "size"))
+    return analytics.fleet_capacity_daily(r)
+
+
+def tier_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes that the live 1-minute tier lacks, lost or silent."""
+    tier = read_tier(spark, table_path(root, "metrics_1min_live"))
+    return analytics.tier_gaps(tier, _readings(spark, root))
