@@ -17,27 +17,28 @@ def reading_lines(readings: DataFrame) -> DataFrame:
     return readings.select(line.alias("line"))
 
 
-def first_time(spark: SparkSession, path: str, now_ms: int) -> int:
-    """The time noted at ``path`` by an earlier run; notes and returns ``now_ms`` if there is none."""
+def noted_time(spark: SparkSession, path: str) -> int | None:
+    """The time noted at ``path``, by this run or an earlier one."""
     noted = read_written(spark, path, _NOTE, "text").first()
-    if noted is None:
-        spark.range(1).select(F.lit(str(now_ms)).alias("value")).write.mode("overwrite").text(path)
-        return now_ms
-    return int(noted["value"])
+    return int(noted["value"]) if noted else None
+
+
+def note_time(spark: SparkSession, path: str, time_ms: int) -> None:
+    spark.range(1).select(F.lit(str(time_ms)).alias("value")).write.mode("append").text(path)
 
 
 def write_lines(lines: DataFrame, prefix: str, batch_time_ms: int) -> str | None:
     """Writes lines to ``<prefix>_<batch time ms>``; no folder when there are none.
 
-    Writing again at the same time replaces the folder. The lines are read
-    whole in either case, as a streaming batch must be.
+    Nothing that stands there is removed. The lines are read whole in either
+    case, as a streaming batch must be.
     """
     lines.persist()
     try:
         if not lines.count():
             return None
         path = f"{prefix}_{batch_time_ms}"
-        lines.write.mode("overwrite").text(path)
+        lines.write.mode("append").text(path)
         return path
     finally:
         lines.unpersist()

@@ -213,9 +213,13 @@ def start_text_export(source: DataFrame, prefix: str, checkpoint: str, trigger:
     def export(batch: DataFrame, batch_id: int) -> None:
         elems = messages.pool_elements(batch).where(F.col("name").isNotNull())
         lines = text_sink.reading_lines(elems.select(F.col("name").alias("key"), F.col("utilization").alias("v")))
-        # a replay of the batch goes to the folder of its first run
-        time_ms = text_sink.first_time(source.sparkSession, f"{checkpoint}/export-times/{batch_id}", _batch_time_ms())
+        spark, note = source.sparkSession, f"{checkpoint}/exported/{batch_id}"
+        if text_sink.noted_time(spark, note) is not None:
+            lines.count()  # a replay is read whole, so that its state is committed, but not written again
+            return
+        time_ms = _batch_time_ms()
         text_sink.write_lines(lines, prefix, time_ms)
+        text_sink.note_time(spark, note, time_ms)
 
     writer = recs.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -1,6 +1,7 @@
 """Jobs on new, empty and replayed input."""
 
 import datetime as dt
+import os
 import uuid
 
 import pyarrow.parquet as pq
@@ -87,3 +88,13 @@ def test_on_time_readings_survive_the_watermark(spark, run):
     sj.start_tier_stream(in_batches(spark, run, groups), paths, f"{run}/checkpoint", watermark_delay="30 seconds").awaitTermination()
     assert read_tier(spark, paths[1000]).select(F.count_distinct("time")).first()[0] == 5
     assert set(TIER.fieldNames()) <= set(read_tier(spark, paths[1000]).columns)
+
+
+def test_replayed_batch_is_exported_once(spark, run):
+    stream = in_batches(spark, run, [[record(i, [("a", i)])] for i in range(2)])
+    for _ in range(2):
+        sj.start_text_export(stream, f"{run}/out/lines", f"{run}/checkpoint").awaitTermination()
+        assert sorted(r.value for r in spark.read.text(f"{run}/out/lines_*").collect()) == ["(a,0)", "(a,1)"]
+        # as after a crash before the last batch was committed
+        for name in ("1", ".1.crc"):
+            os.remove(f"{run}/checkpoint/commits/{name}")
