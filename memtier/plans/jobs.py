@@ -76,10 +76,12 @@ def compact_tier(spark: SparkSession, source_path: str, dest_path: str) -> DataF
 
     The compacted copy is written completely to a new location and checked
     (same number of points as the log) before it is returned; switch readers
-    to it only then. The old log is left untouched.
+    to it only then. The old log is left untouched. A rerun finds the copy
+    and checks it again.
     """
     log = read_tier(spark, source_path)
-    append_versions(tiers.current_versions(log), dest_path)
+    if read_tier(spark, dest_path).isEmpty():
+        append_versions(tiers.current_versions(log), dest_path)
     compacted = read_tier(spark, dest_path)
     expected = tiers.count_points(log).first()[0]
     written = compacted.count()

@@ -98,3 +98,12 @@ def test_replayed_batch_is_exported_once(spark, run):
         # as after a crash before the last batch was committed
         for name in ("1", ".1.crc"):
             os.remove(f"{run}/checkpoint/commits/{name}")
+
+
+def test_compacting_twice_gives_the_same_table(spark, run):
+    schema = "key string, time timestamp, min_value long, max_value long, avg_value long"
+    for value in (1, 2):
+        append_points(spark.createDataFrame([("a", START, value, value, value)], schema), f"{run}/log")
+    for _ in range(2):
+        rows = jobs.compact_tier(spark, f"{run}/log", f"{run}/compacted").collect()
+        assert [r.agg_values["min"] for r in rows] == [2]
