@@ -31,6 +31,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memtier.functions.clocks import clock_as_utc
 from memtier.functions.numbers import lenient_long, not_a_number, out_of_range, strict_long
 from memtier.functions.timecols import millis_to_ts
 from memtier.schemas import CORRUPT_COLUMN, MESSAGE_TEXT_SCHEMA
@@ -170,7 +171,7 @@ def readings(
     )
 
 
-def rejects(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+def rejects(raw: DataFrame, fields: Iterable[str] = (), deduplicate: bool = True) -> DataFrame:
     """Rejected records (pos null) and nameless pool elements (with pos), with reasons.
 
     One pass: accepted records explode into their elements and only the
@@ -179,7 +180,7 @@ def rejects(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     stream there is one de-duplication state, not two.
     """
     fields = tuple(fields)
-    recs = records(raw, fields, ("name", "oversized"), event_time=True)
+    recs = records(raw, fields, ("name", "oversized"), event_time=True, deduplicate=deduplicate)
     exploded = recs.select(*RECORD_ID, "reason", *fields, F.posexplode_outer("pools").alias("pos", "_p"))
     whole = F.col("reason").isNotNull()
     nameless = F.col("_p").isNotNull() & F.col("_p.name").isNull()
@@ -192,3 +193,44 @@ def rejects(raw: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
         ).alias("reason"),
         *fields,
     )
+
+
+def replayed(held: DataFrame) -> DataFrame:
+    """Wholly rejected records parsed again, with less asked of them.
+
+    A utilization that is not a number now costs its own element only, and
+    where ``metadata.ms`` is no integer the UTC clock text gives the event
+    time, cut to milliseconds. Takes quarantined records; returns the record
+    id, pos, key, v and ts of each reading won back, and, with a ``reason``
+    instead, the records and elements that still fail.
+    """
+    m = F.col("_m")
+    clock = F.timestamp_millis(F.unix_millis(clock_as_utc(m["metadata"]["utctime"])))
+    ts = F.coalesce(millis_to_ts(strict_long(m["metadata"]["ms"])), clock)
+    reason = (
+        F.when(m.isNull() | m[CORRUPT_COLUMN].isNotNull(), F.lit(REASON_UNPARSEABLE))
+        .when(m["value"].isNull(), F.lit(REASON_NO_VALUE))
+        .when(ts.isNull(), F.lit(REASON_NO_EVENT_TIME))
+    )
+
+    def element(e: Column) -> Column:
+        bad = not_a_number(e["utilization"]) | out_of_range(e["utilization"])
+        failed = F.when(e["name"].isNull(), F.lit(REASON_NO_NAME)).when(bad, F.lit(REASON_BAD_NUMBER))
+        v = F.coalesce(lenient_long(e["utilization"]), F.lit(0))
+        return F.when(e.isNotNull(), F.struct(e["name"].alias("key"), v.alias("v"), failed.alias("failed")))
+
+    pools = F.when(reason.isNull(), F.transform(F.coalesce(m["value"]["heap_info"], F.array()), element))
+    parsed = parse_payload(held).select(
+        *RECORD_ID, "value", "broker_ts", ts.alias("ts"), reason.alias("whole"), pools.alias("pools")
+    )
+    each = parsed.select("*", F.posexplode_outer("pools").alias("pos", "_p"))
+    return each.where(F.col("whole").isNotNull() | F.col("_p").isNotNull()).select(
+        *RECORD_ID,
+        F.col("pos").cast("int").alias("pos"),
+        "_p.key",
+        "_p.v",
+        "ts",
+        F.coalesce("whole", "_p.failed").alias("reason"),
+        "value",
+        "broker_ts",
+    )

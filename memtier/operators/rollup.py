@@ -103,6 +103,30 @@ def _empty_rollup(tier: DataFrame) -> DataFrame:
     return rollup_range(tier, 0, 0).limit(0)
 
 
+def rollup_repair(fine: DataFrame, coarse: DataFrame, first, last, size_ms: int = ROLLUP_BUCKET_MS) -> DataFrame:
+    """Buckets of a coarse tier that its 1-minute points have outrun, rolled up anew.
+
+    ``first`` and ``last`` are the least and greatest time of the coarse tier;
+    buckets lie on the grid through ``first``. One is due for a key if the
+    coarse tier lacks it, or if one of its current 1-minute points was written
+    after it. A missing statistic fails the job if a due bucket needs it.
+    """
+    size_us = size_ms * 1000
+    first_us, last_us = to_micros(first), to_micros(last)
+    lo, hi = ts_literal(first_us), ts_literal(first_us + (last_us - first_us) // size_us * size_us)
+    lacks = F.col("min_value").isNull() | F.col("max_value").isNull() | F.col("avg_value").isNull()
+    buckets = (
+        current_points(in_range(fine, lo, hi), strict=False)
+        .withColumn("time", bucket_end_after(F.col("time"), F.lit(first_us), size_us))
+        .groupBy("key", "time")
+        .agg(*rollup_aggs(), F.max("written_at").alias("written_at"), F.bool_or(lacks).alias("lacks"))
+    )
+    rolled = in_range(coarse, lo, hi).groupBy("key", "time").agg(F.max("written_at").alias("rolled_at"))
+    due = buckets.join(rolled, ["key", "time"], "left").where("rolled_at is null or written_at > rolled_at")
+    failure = F.raise_error(F.lit("a stored point of a due bucket lacks a statistic"))
+    return _finish(due.withColumn("n", F.when(F.col("lacks"), failure).otherwise(F.col("n"))), ("key", "time"))
+
+
 def rollup_daily_runs(
     fine: DataFrame,
     anchor,

@@ -77,6 +77,27 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+# Rejected records and readings, and readings won back from them.
+_RECORD_ID = [f for f in TOPIC_RECORD if f.name in ("topic", "kafka_partition", "kafka_offset")]
+QUARANTINE = T.StructType(
+    [
+        *_RECORD_ID,
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("broker_ts", T.TimestampType()),
+    ]
+)
+READING = T.StructType(
+    [
+        *_RECORD_ID,
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("v", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+    ]
+)
+
 # Stored tier: an append log of point versions; the greatest written_at wins.
 TIER = T.StructType(
     [

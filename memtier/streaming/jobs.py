@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from memtier.functions.timecols import utc_day, window_end
 from memtier.operators import messages, stats
 from memtier.sinks import text as text_sink
-from memtier.sinks.tier_table import CLOCK, append_points
+from memtier.sinks.tier_table import CLOCK, append_points, newest_stamp
+from memtier.sources.tables import read_tier
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -79,6 +80,8 @@ def start_tier_stream(
     """
     use_rocksdb(source.sparkSession)
     updates = tier_stats(source, list(tier_paths), watermark_delay, deduplicate)
+    for path in tier_paths.values():
+        CLOCK.pass_over(newest_stamp(read_tier(source.sparkSession, path)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -96,14 +99,16 @@ def start_tier_stream(
     return _trigger(writer, trigger).start()
 
 
-def start_quarantine(source: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
+def start_quarantine(
+    source: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None, deduplicate: bool = True
+) -> StreamingQuery:
     """Rejected records (with their text) and nameless readings, with reasons.
 
     Written by Spark's file sink, whose commit log makes each batch land
     exactly once.
     """
     use_rocksdb(source.sparkSession)
-    rej = messages.rejects(source, ("value", "broker_ts"))
+    rej = messages.rejects(source, ("value", "broker_ts"), deduplicate)
     writer = (
         rej.writeStream.format("parquet")
         .option("path", path)

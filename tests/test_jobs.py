@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from memtier.operators import messages, tiers
 from memtier.plans import jobs, streams
-from memtier.schemas import TIER, TOPIC_RECORD
+from memtier.schemas import QUARANTINE, READING, TIER, TOPIC_RECORD
 from memtier.session import new_run_dir
 from memtier.sinks.tier_table import append_points
 from memtier.sources.tables import read_tier
@@ -18,6 +18,7 @@ from memtier.sources.topic import read_topic_stream
 from memtier.streaming import jobs as sj
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+POINT = "key string, time timestamp, min_value long, max_value long, avg_value long"
 
 
 def record(offset, pools, ms=0):
@@ -107,3 +108,83 @@ def test_compacting_twice_gives_the_same_table(spark, run):
     for _ in range(2):
         rows = jobs.compact_tier(spark, f"{run}/log", f"{run}/compacted").collect()
         assert [r.agg_values["min"] for r in rows] == [2]
+
+
+def minute(m):
+    return START + dt.timedelta(minutes=m)
+
+
+def test_repair_redoes_only_what_changed(spark, run):
+    def write(tier, *rows):
+        append_points(spark.createDataFrame([(k, minute(m), v, v, v) for k, m, v in rows], POINT), f"{run}/{tier}")
+
+    write("fine", ("a", 1, 4), ("a", 5, 6), ("a", 6, 8), ("b", 7, 1), ("c", 3, None), ("a", 12, 9))
+    write("coarse", ("a", 0, 0), ("a", 5, 5), ("a", 10, 8), ("c", 5, 7))
+    write("fine", ("a", 5, 10))
+    repaired = jobs.repair_rollup(spark, f"{run}/fine", f"{run}/coarse").collect()
+    assert {tuple(r)[2:] + (r.key, r.time) for r in repaired} == {
+        (4, 10, 7, "a", minute(5).replace(tzinfo=None)), (1, 1, 1, "b", minute(10).replace(tzinfo=None))
+    }
+    assert jobs.repair_rollup(spark, f"{run}/fine", f"{run}/coarse").count() == 0
+    write("fine", ("c", 4, 2))
+    with pytest.raises(Exception, match="lacks a statistic"):
+        jobs.repair_rollup(spark, f"{run}/fine", f"{run}/coarse")
+    assert jobs.repair_rollup(spark, f"{run}/fine", f"{run}/nothing").count() == 0
+
+
+def test_replay_wins_readings_back_once(spark, run):
+    # broken messages made up for the test
+    heap = '"value":{"heap_info":[{"name":"a","utilization":5},null,{"name":"b","utilization":"high"},{"utilization":1}]}'
+    texts = [
+        f'{{{heap},"metadata":{{"ms":7}}}}',
+        f'{{{heap},"metadata":{{"ms":"x","utctime":"2026-03-01T00:00:01.234567"}}}}',
+        f'{{{heap},"metadata":{{}}}}',
+        "{",
+        '{"value":{"heap_info":[{"name":"kept","utilization":1}]},"metadata":{"ms":7}}',
+    ]
+    raw = spark.createDataFrame([("t", 0, i, None, t, START) for i, t in enumerate(texts)], TOPIC_RECORD)
+    messages.rejects(raw, ("value", "broker_ts")).write.parquet(f"{run}/held")
+    for attempt in range(2):
+        jobs.replay_quarantine(spark, f"{run}/held", f"{run}/readings", f"{run}/left{attempt}")
+        won = spark.read.schema(READING).parquet(f"{run}/readings").collect()
+        assert sorted((r.kafka_offset, r.pos, r.key, r.v, r.ts.microsecond) for r in won) == [
+            (0, 0, "a", 5, 7000), (1, 0, "a", 5, 234000)
+        ]
+        left = spark.read.schema(QUARANTINE).parquet(f"{run}/left{attempt}").collect()
+        assert {(r.kafka_offset, r.pos, r.reason) for r in left} == {
+            (0, 2, "bad_number"), (0, 3, "no_name"), (1, 2, "bad_number"), (1, 3, "no_name"),
+            (2, None, "no_event_time"), (3, None, "unparseable"),
+        }
+
+
+def test_stream_command_keeps_each_tier_and_a_quarantine(spark, run):
+    rows = [record(i, [("a", i)], i * 20_000) for i in range(6)] + [("t", 0, 9, None, "broken", START)]
+    in_batches(spark, run, [rows])
+    tier_paths = {1000: f"{run}/1s", 60000: f"{run}/1min"}
+    jobs.run_stream(spark, tier_paths, f"{run}/checkpoint", topic=f"{run}/topic", quarantine=f"{run}/quarantine")
+    assert [tiers.count_points(read_tier(spark, p)).first()[0] for p in tier_paths.values()] == [6, 2]
+    assert [r.reason for r in spark.read.parquet(f"{run}/quarantine").collect()] == ["unparseable"]
+
+
+def test_later_writes_win_over_a_clock_that_was_ahead(spark, run):
+    ahead = 4_000_000_000_000_000
+    append_points(spark.createDataFrame([("a", START, 1, 1, 1)], POINT), f"{run}/tier", ahead)
+    sj.start_tier_stream(in_batches(spark, run, [[record(1, [("a", 5)], 0)]]), {60000: f"{run}/tier"}, f"{run}/c").awaitTermination()
+    assert read_tier(spark, f"{run}/tier").select(F.max(F.unix_micros("written_at"))).first()[0] > ahead
+
+
+def test_readers_are_switched_to_a_complete_tier(spark, run):
+    for value in (1, 2):
+        append_points(spark.createDataFrame([("a", minute(1), value, value, value), ("a", minute(9), 1, 1, 1)], POINT), f"{run}/fine")
+        jobs.rebuild_rollup(spark, f"{run}/fine", f"{run}/coarse{value}", START, table="tier_5min")
+        assert [r.min_value for r in tiers.current_points(spark.table("tier_5min")).collect()] == [value]
+    jobs.compact_tier(spark, f"{run}/fine", f"{run}/compact", table="tier_1min")
+    assert spark.table("tier_1min").count() == 2
+
+
+def test_a_day_is_written_to_few_files(spark, run):
+    points = spark.range(20_000).repartition(16).select(
+        F.col("id").cast("string").alias("key"), F.lit(START).alias("time"), *(F.lit(1).alias(f"{s}_value") for s in ("min", "max", "avg"))
+    )
+    append_points(points, f"{run}/tier")
+    assert len(read_tier(spark, f"{run}/tier").inputFiles()) == 1
