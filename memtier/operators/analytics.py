@@ -109,10 +109,8 @@ def top_pools_daily_peak(readings: DataFrame, k: int = 5) -> DataFrame:
 def duplicate_payloads(raw: DataFrame) -> DataFrame:
     """Payload texts delivered under more than one offset (producer retries).
 
-    Only fixed-width fingerprints travel through the first exchanges: records
-    are de-duplicated by id and grouped by a 128-bit fingerprint of the text.
-    Texts are then compared exactly, but only for records whose fingerprint
-    repeats, so the full text of the feed is never shuffled and a fingerprint
+    Repeated 128-bit fingerprints are found first, on rows without text. They
+    then select the records whose texts are compared exactly, so a fingerprint
     collision cannot merge two different texts.
     """
     texts = raw.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
@@ -122,10 +120,9 @@ def duplicate_payloads(raw: DataFrame) -> DataFrame:
         F.xxhash64("value").alias("h1"),
         F.xxhash64(F.lit("payload"), "value").alias("h2"),
     )
-    ids = texts.select(*RECORD_ID, "broker_ts", "h1", "h2").dropDuplicates(list(RECORD_ID))
+    ids = texts.select(*RECORD_ID, "h1", "h2").dropDuplicates(list(RECORD_ID))
     repeated = ids.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("h1", "h2")
-    candidates = ids.join(repeated, ["h1", "h2"], "left_semi")
-    with_text = candidates.join(texts.select(*RECORD_ID, "value"), list(RECORD_ID)).dropDuplicates(list(RECORD_ID))
+    with_text = texts.join(repeated, ["h1", "h2"], "left_semi").dropDuplicates(list(RECORD_ID))
     first = F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset"))
     groups = with_text.groupBy("h1", "h2", "value").agg(F.count(F.lit(1)).alias("copies"), first.alias("f"))
     return groups.where(F.col("copies") > 1).select(
@@ -189,3 +186,96 @@ def tier_gaps(tier: DataFrame, readings: DataFrame) -> DataFrame:
         "cause",
         (F.col("last") - F.col("first") + 1).alias("minutes"),
     )
+
+
+def memory_leak_suspects(readings: DataFrame, min_days: int = 5) -> DataFrame:
+    """Runs of at least ``min_days`` days on which a pool's daily low kept rising.
+
+    Takes readings with sensor_id and allocated. The low of a day is the least
+    memory that a pool of one device had allocated; what a leak holds is never
+    given back, so it lifts every low. An equal or smaller low starts a new
+    run, and a day without readings ends one.
+    """
+    lows = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id", "key", utc_day(F.col("ts")).alias("day"))
+        .agg(F.min("allocated").alias("low"))
+    )
+    by_day = Window.partitionBy("sensor_id", "key").orderBy("day")
+    rises = (F.lag("day").over(by_day) == F.date_sub("day", 1)) & (F.lag("low").over(by_day) < F.col("low"))
+    runs = lows.withColumn("starts", F.when(rises, 0).otherwise(1)).withColumn("run", F.sum("starts").over(by_day))
+    return (
+        runs.groupBy("sensor_id", "key", "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.min("low").alias("first_low"),
+            F.max("low").alias("last_low"),
+            F.count("*").alias("days"),
+        )
+        .where(F.col("days") >= min_days)
+        .select("sensor_id", "key", "first_day", "last_day", "first_low", "last_low")
+    )
+
+
+def memory_pressure_alerts(readings: DataFrame, threshold: int = 90, min_readings: int = 3) -> DataFrame:
+    """Spells of at least ``min_readings`` successive readings of ``threshold`` or more.
+
+    Takes readings with sensor_id; those of one pool, device and time count as
+    one, the greatest. Readings between the same two lower ones have seen the
+    same number of lower ones, which names their spell. That number is counted
+    within each hour and added up over the hours, so the readings of a busy
+    device are never sorted in one task.
+    """
+    pool = ("sensor_id", "key")
+    high = F.col("v") >= threshold
+    hour = utc_hour(F.col("ts"))
+    seen = readings.where(F.col("sensor_id").isNotNull()).groupBy(*pool, "ts").agg(F.max("v").alias("v"))
+    seen = seen.withColumn("hour", hour)
+    earlier = Window.partitionBy(*pool).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        seen.groupBy(*pool, "hour")
+        .agg(F.count_if(~high).alias("lower"))
+        .select(*pool, "hour", F.coalesce(F.sum("lower").over(earlier), F.lit(0)).alias("lower_before"))
+    )
+    within = Window.partitionBy(*pool, "hour").orderBy("ts")
+    return (
+        seen.withColumn("lower", F.count_if(~high).over(within))
+        .where(high)
+        .join(hours, [*pool, "hour"])
+        .groupBy(*pool, (F.col("lower_before") + F.col("lower")).alias("spell"))
+        .agg(
+            F.min("ts").alias("started"),
+            F.max("ts").alias("ended"),
+            F.count("*").alias("n_readings"),
+            F.max("v").alias("peak"),
+        )
+        .where(F.col("n_readings") >= min_readings)
+        .drop("spell")
+    )
+
+
+def tier_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Points in which a stored tier and the result expected of it are not the same.
+
+    Both sides are flat points (key, time, min_value, max_value, avg_value).
+    ``status`` is missing (not stored), extra (not expected) or differs. A
+    statistic that a stored point lacks is null and differs from every number.
+    """
+    names = ("min", "max", "avg")
+    side = lambda points, name: points.select(
+        "key", "time", *(F.col(f"{s}_value").alias(f"{name}_{s}") for s in names), F.lit(True).alias(name)
+    )
+    same = F.lit(True)
+    for s in names:
+        same = same & F.col(f"stored_{s}").eqNullSafe(F.col(f"expected_{s}"))
+    status = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("expected").isNull(), "extra").when(~same, "differs")
+    )
+    return (
+        side(stored, "stored")
+        .join(side(expected, "expected"), ["key", "time"], "full")
+        .withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .select("key", "time", "status", *(f"{side}_{s}" for side in ("stored", "expected") for s in names))
+    )

@@ -50,6 +50,7 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _readings(spark, root, **kw) -> DataFrame:
+    """Readings of the topic; copies of a record may stay where they cannot change the result."""
     return messages.readings(topic(spark, root), **kw)
 
 
@@ -130,11 +131,11 @@ def parse_clock_strings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def min_by_key(spark: SparkSession, root: str) -> DataFrame:
-    return stats.min_by_key(_readings(spark, root))
+    return stats.min_by_key(_readings(spark, root, deduplicate=False))
 
 
 def max_by_key(spark: SparkSession, root: str) -> DataFrame:
-    return stats.max_by_key(_readings(spark, root))
+    return stats.max_by_key(_readings(spark, root, deduplicate=False))
 
 
 def sum_count_by_key(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +294,7 @@ def event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_sensors_per_pool(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.sensors_per_pool(_readings(spark, root, record_fields=("sensor_id",)))
+    return analytics.sensors_per_pool(_readings(spark, root, record_fields=("sensor_id",), deduplicate=False))
 
 
 def pool_utilization_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +310,7 @@ def sensor_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_pools_daily_peak(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_pools_daily_peak(_readings(spark, root))
+    return analytics.top_pools_daily_peak(_readings(spark, root, deduplicate=False))
 
 
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -318,11 +319,30 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_capacity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Memory per pool and day across the fleet, for capacity planning."""
-    r = _readings(spark, root, record_fields=("sensor_id", "broker_ts"), pool_fields=("allocated", "size"))
+    fields = {"record_fields": ("sensor_id", "broker_ts"), "pool_fields": ("allocated", "size")}
+    r = _readings(spark, root, **fields, deduplicate=False)
     return analytics.fleet_capacity_daily(r)
 
 
 def tier_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Minutes that the live 1-minute tier lacks, lost or silent."""
     tier = read_tier(spark, table_path(root, "metrics_1min_live"))
-    return analytics.tier_gaps(tier, _readings(spark, root))
+    return analytics.tier_gaps(tier, _readings(spark, root, deduplicate=False))
+
+
+def stream_vs_batch_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Points of the live 1-minute tier that are not what a batch over the topic gives."""
+    stored = tiers.current_points(read_tier(spark, table_path(root, "metrics_1min_live")), strict=False)
+    return analytics.tier_drift(stored, pool_stats_1min(spark, root))
+
+
+def memory_leak_suspects(spark: SparkSession, root: str, min_days: int = 5) -> DataFrame:
+    """Pools on single devices whose daily low of allocated memory kept rising."""
+    r = _readings(spark, root, record_fields=("sensor_id",), pool_fields=("allocated",), deduplicate=False)
+    return analytics.memory_leak_suspects(r, min_days)
+
+
+def memory_pressure_alerts(spark: SparkSession, root: str, threshold: int = 90, min_readings: int = 3) -> DataFrame:
+    """Spells in which a pool on one device stayed nearly full."""
+    r = _readings(spark, root, record_fields=("sensor_id",), deduplicate=False)
+    return analytics.memory_pressure_alerts(r, threshold, min_readings)

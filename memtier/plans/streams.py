@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtier.operators import landed, rollup, stats, tiers
+from memtier.operators import landed, messages, tiers
 from memtier.plans import jobs
 from memtier.plans.queries import REBUILD_ANCHOR, pool_stats_1min, snapshots, topic
-from memtier.schemas import STREAM_TIER_SIZES_MS, TOPIC_RECORD
+from memtier.schemas import READING, STREAM_TIER_SIZES_MS, TOPIC_RECORD
 from memtier.session import new_run_dir
 from memtier.sinks import jdbc, topic as topic_sink
 from memtier.sources.tables import read_tier, read_written, table_path
@@ -112,6 +112,14 @@ def text_export(spark: SparkSession, root: str) -> DataFrame:
     return read_written(spark, f"{run}/out/readings_*", "value string", "text").select(F.col("value").alias("line"))
 
 
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Readings won back from the topic's rejected records by parsing them again."""
+    run = new_run_dir(spark, "replay")
+    messages.rejects(topic(spark, root), ("value", "broker_ts")).write.parquet(f"{run}/quarantine")
+    jobs.replay_quarantine(spark, f"{run}/quarantine", f"{run}/readings", f"{run}/remaining")
+    return read_written(spark, f"{run}/readings", READING).drop("topic")
+
+
 def publish_messages(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "publish")
     topic_sink.publish(landed.encode(snapshots(spark, root)), folder=f"{run}/topic")
