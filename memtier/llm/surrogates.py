@@ -124,7 +124,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     personal data, null and empty ones included, come back unchanged; repeated
     rows are kept and treated alike. An empty table gives no rows.
     """
-    given = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
+    # 128 bits, as two documents that shared 64 would get each other's surrogates
+    document = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id"))
+    given = docs.select("doc_id", "text", document.alias("document"))
     names = _given_name_map(key)
     is_person = F.col("mention").rlike(r"^\p{L}[^@]*$")
     head = F.when(is_person, F.regexp_extract("mention", r"^\S+ ", 0)).otherwise("")
