@@ -158,7 +158,16 @@ def readings(
     # Rejected records carry null pools and explode to nothing, so no filter
     # on the parsed columns is needed before the explode.
     recs = records(raw, rec, ("name", "utilization") + extra_pool, event_time, deduplicate)
-    elems = pool_elements(recs).where(F.col("name").isNotNull())
+    if record_fields and not deduplicate:
+        # within the elements, as a filter on them would else be pushed back onto the JSON text
+        pools = F.transform("pools", lambda e: F.when(e.isNotNull(), F.struct(e.alias("e"), *record_fields)))
+        recs = recs.select(*RECORD_ID, "reason", time_field, F.posexplode_outer(pools).alias("pos", "_p"))
+        elems = recs.where(F.col("_p").isNotNull()).select(
+            *RECORD_ID, "pos", *{time_field}.difference(record_fields), "_p.e.*", *(f"_p.{c}" for c in record_fields)
+        )
+    else:
+        elems = pool_elements(recs)
+    elems = elems.where(F.col("name").isNotNull())
     ts = millis_to_ts(F.col("event_ms")) if event_time else F.col("broker_ts")
     return elems.select(
         *RECORD_ID,

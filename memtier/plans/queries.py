@@ -344,5 +344,5 @@ def memory_leak_suspects(spark: SparkSession, root: str, min_days: int = 5) -> D
 
 def memory_pressure_alerts(spark: SparkSession, root: str, threshold: int = 90, min_readings: int = 3) -> DataFrame:
     """Spells in which a pool on one device stayed nearly full."""
-    r = _readings(spark, root, record_fields=("sensor_id",), deduplicate=False)
+    r = _readings(spark, root, record_fields=("sensor_id",))
     return analytics.memory_pressure_alerts(r, threshold, min_readings)

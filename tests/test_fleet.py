@@ -4,6 +4,8 @@ import datetime as dt
 from collections import defaultdict
 from itertools import groupby
 
+import pytest
+
 from memtier.operators import analytics, messages
 from memtier.plans import queries
 
@@ -101,3 +103,12 @@ def test_drift_names_missing_extra_and_differing_points(spark):
     assert {(r.key, r.status, r.stored_avg, r.expected_avg) for r in found} == {
         ("a", "differs", None, 2), ("a ", "extra", 1, None), ("A", "missing", None, 5)
     }
+
+
+@pytest.mark.parametrize(
+    "name", ["min_by_key", "max_by_key", "top_pools_daily_peak", "approx_sensors_per_pool", "fleet_capacity_daily", "memory_leak_suspects"]
+)
+def test_copies_that_change_nothing_are_not_removed(spark, data_dir, name):
+    execution = getattr(queries, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution()
+    assert "hashpartitioning(topic" not in execution.executedPlan().toString()
+    assert execution.optimizedPlan().toString().count("from_json") == 1
