@@ -30,9 +30,9 @@ def out_of_range(text: Column) -> Column:
     return F.coalesce(text.rlike(_NUMBER) & lenient_long(text).isNull(), F.lit(False))
 
 
-def strict_long(text: Column) -> Column:
-    """Text of an integer as a long; null for fractions, words or overflow."""
-    return F.when(text.rlike(r"^\s*-?[0-9]+\s*$"), text.try_cast("bigint"))
+def strict_long(number: Column) -> Column:
+    """A variant that holds a JSON integer as a long; null for quoted numbers, fractions, words or overflow."""
+    return F.when(F.schema_of_variant(number) == "BIGINT", F.try_variant_get(number, "$", "bigint"))
 
 
 def exact_sum(values: Column) -> Column:

@@ -5,7 +5,7 @@ are copies of one record read twice and count once. Equal text under another
 offset is another record (a producer retry) and counts again.
 
 The payload is parsed once with ``from_json`` (every leaf read as text, see
-``schemas.MESSAGE_TEXT_SCHEMA``), reduced to the few columns a consumer asks
+``schemas.ENCLOSED_MESSAGE``), reduced to the few columns a consumer asks
 for, and only then de-duplicated by record id. The de-duplication is a
 ``dropDuplicates(id)``, planned as ``groupBy(id).agg(first(...))`` on a batch
 and as a stateful de-duplication on a stream: on a batch it pre-aggregates copies on the map side
@@ -14,14 +14,15 @@ placed after it cannot be pushed back onto the JSON text, which would make
 Catalyst parse each payload several times.
 
 Acceptance, first reason that applies:
-  unparseable    value null, empty, not JSON, or not a JSON object
+  unparseable    value null, empty, not JSON, or not one JSON object and nothing else
   no_value       the object has no (non-null) ``value`` member
   bad_number     some ``utilization`` is text that is not a number
   no_event_time  no integer ``metadata.ms`` (event-time mode only)
 Within an accepted record, a non-null pool element without a name is
 rejected on its own as ``no_name``, and one whose utilization exceeds 64 bits
 as ``bad_number``; the other elements stay. Null elements are skipped but keep
-their place in the 0-based ``pos`` numbering.
+their place in the 0-based ``pos`` numbering. A header, value, list or
+metadata of another JSON type than declared is read as missing.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from memtier.functions.clocks import clock_as_utc
 from memtier.functions.numbers import lenient_long, not_a_number, out_of_range, strict_long
 from memtier.functions.timecols import millis_to_ts
-from memtier.schemas import CORRUPT_COLUMN, MESSAGE_TEXT_SCHEMA
+from memtier.schemas import CORRUPT_COLUMN, ENCLOSED_MESSAGE
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
 
@@ -47,7 +48,7 @@ REASON_NO_NAME = "no_name"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 # Record-level columns a consumer may ask for, as expressions over the parsed
-# message ``_m`` and the raw record.
+# message ``m`` and the raw record.
 _RECORD_FIELDS = {
     "broker_ts": lambda m: F.col("broker_ts"),
     "msg_key": lambda m: F.col("msg_key"),
@@ -69,16 +70,24 @@ _POOL_FIELDS = {
 
 
 def parse_payload(raw: DataFrame) -> DataFrame:
-    """Adds ``_m``, the payload parsed with the text schema (no row is dropped)."""
-    return raw.withColumn("_m", F.from_json(F.col("value"), MESSAGE_TEXT_SCHEMA, _JSON_OPTIONS))
+    """Adds ``_parsed``, the payload parsed with the text schema (no row is dropped)."""
+    enclosed = F.concat(F.lit('{"message":'), F.col("value"), F.lit(',"end":0}'))
+    return raw.withColumn("_parsed", F.from_json(enclosed, ENCLOSED_MESSAGE, _JSON_OPTIONS))
 
 
-def rejection_reason(m: Column, event_time: bool = True) -> Column:
+def _unreadable(parsed: Column) -> Column:
+    """Why a payload has nothing to read, as the start of a ``when`` chain."""
+    m, text = parsed["message"], parsed[CORRUPT_COLUMN]
+    # a member of another type than declared reads as null; the parser then keeps the text
+    no_value = m["value"].isNull() & F.get_json_object(text, "$.message.value").isNull()
+    return F.when(m.isNull() | parsed["end"].isNull(), F.lit(REASON_UNPARSEABLE)).when(no_value, F.lit(REASON_NO_VALUE))
+
+
+def rejection_reason(parsed: Column, event_time: bool = True) -> Column:
     """Why a parsed record is unusable, or null when it is accepted."""
-    reason = (
-        F.when(m.isNull() | m[CORRUPT_COLUMN].isNotNull(), F.lit(REASON_UNPARSEABLE))
-        .when(m["value"].isNull(), F.lit(REASON_NO_VALUE))
-        .when(F.exists(m["value"]["heap_info"], lambda e: not_a_number(e["utilization"])), F.lit(REASON_BAD_NUMBER))
+    m = parsed["message"]
+    reason = _unreadable(parsed).when(
+        F.exists(m["value"]["heap_info"], lambda e: not_a_number(e["utilization"])), F.lit(REASON_BAD_NUMBER)
     )
     if event_time:
         reason = reason.when(strict_long(m["metadata"]["ms"]).isNull(), F.lit(REASON_NO_EVENT_TIME))
@@ -101,8 +110,8 @@ def records(
     ``deduplicate`` can be turned off where the source gives each record once,
     as a checkpointed Kafka stream does; no record id is then kept in state.
     """
-    m = F.col("_m")
-    reason = rejection_reason(m, event_time)
+    m = F.col("_parsed.message")
+    reason = rejection_reason(F.col("_parsed"), event_time)
     payload = {name: _RECORD_FIELDS[name](m) for name in fields}
     if pool_fields is not None:
         pool_fields = tuple(pool_fields)
@@ -213,14 +222,10 @@ def replayed(held: DataFrame) -> DataFrame:
     id, pos, key, v and ts of each reading won back, and, with a ``reason``
     instead, the records and elements that still fail.
     """
-    m = F.col("_m")
+    m = F.col("_parsed.message")
     clock = F.timestamp_millis(F.unix_millis(clock_as_utc(m["metadata"]["utctime"])))
     ts = F.coalesce(millis_to_ts(strict_long(m["metadata"]["ms"])), clock)
-    reason = (
-        F.when(m.isNull() | m[CORRUPT_COLUMN].isNotNull(), F.lit(REASON_UNPARSEABLE))
-        .when(m["value"].isNull(), F.lit(REASON_NO_VALUE))
-        .when(ts.isNull(), F.lit(REASON_NO_EVENT_TIME))
-    )
+    reason = _unreadable(F.col("_parsed")).when(ts.isNull(), F.lit(REASON_NO_EVENT_TIME))
 
     def element(e: Column) -> Column:
         bad = not_a_number(e["utilization"]) | out_of_range(e["utilization"])

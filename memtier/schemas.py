@@ -29,16 +29,24 @@ CORRUPT_COLUMN = "_corrupt"
 
 _TEXT = T.StringType()
 
-# Parsing schema for message text. Every leaf is read as text so that quoted,
-# fractional or non-numeric numbers never mark the whole record corrupt; the
-# text is converted leniently afterwards. Only broken JSON or a wrong nesting
-# sets the corrupt-record column.
+# Parsing schema for message text. Leaves are read as text, so that quoted,
+# fractional or non-numeric numbers never spoil the record; the text is
+# converted leniently afterwards. ``ms`` keeps its JSON type, as only an integer
+# is an event time. The message is a member of an enclosing object whose ``end``
+# comes after it and is missing if the message is not one complete JSON value.
 POOL_TEXT = T.StructType([T.StructField(n, _TEXT) for n in POOL_FIELDS])
-MESSAGE_TEXT_SCHEMA = T.StructType(
+METADATA_TEXT = T.StructType([T.StructField(n, T.VariantType() if n == "ms" else _TEXT) for n in METADATA_FIELDS])
+MESSAGE_TEXT = T.StructType(
     [
         T.StructField("header", T.StructType([T.StructField(n, _TEXT) for n in HEADER_FIELDS])),
         T.StructField("value", T.StructType([T.StructField("heap_info", T.ArrayType(POOL_TEXT))])),
-        T.StructField("metadata", T.StructType([T.StructField(n, _TEXT) for n in METADATA_FIELDS])),
+        T.StructField("metadata", METADATA_TEXT),
+    ]
+)
+ENCLOSED_MESSAGE = T.StructType(
+    [
+        T.StructField("message", MESSAGE_TEXT),
+        T.StructField("end", T.IntegerType()),
         T.StructField(CORRUPT_COLUMN, _TEXT),
     ]
 )

@@ -75,6 +75,30 @@ def test_reasons_and_positions(spark):
     assert got == [(3, 2, "b", 2)]
 
 
+def test_only_whole_objects_with_integer_times_are_accepted(spark):
+    rest = '"value":{"heap_info":[{"name":"a","utilization":1}]},"metadata":{"ms":1}}'
+    raw = topic_rows(
+        spark,
+        [
+            "{" + rest + " x",
+            "{" + rest + "}",
+            "{" + rest + ' {"b":1}',
+            ' \n{"header":3,' + rest + "\n",
+            '{"value":5,"metadata":{"ms":1}}',
+            H('{"name":"a"}', ms='"5"'),
+            H('{"name":"a"}', ms="1e3"),
+            H('{"name":"a"}', ms="9" * 30),
+            '{"value":null,"metadata":{"ms":1}}',
+            '{"value":{"heap_info":[]},"metadata":[1]}',
+            "null",
+        ],
+    )
+    assert {r.kafka_offset: r.reason for r in messages.rejects(raw).collect()} == {
+        **dict.fromkeys((0, 1, 2, 10), "unparseable"), **dict.fromkeys((5, 6, 7, 9), "no_event_time"), 8: "no_value"
+    }
+    assert [(r.kafka_offset, r.key) for r in messages.readings(raw).collect()] == [(3, "a")]
+
+
 def test_copies_count_once_and_retries_count_again(spark):
     p = H('{"name":"a","utilization":10}')
     rows = [("t", 0, 1, None, p, None), ("t", 0, 1, None, p, None), ("t", 0, 2, None, p, None)]
