@@ -27,7 +27,7 @@ def not_a_number(text: Column) -> Column:
 
 def out_of_range(text: Column) -> Column:
     """True where text is a number that 64 bits cannot hold."""
-    return F.coalesce(text.rlike(_NUMBER) & lenient_long(text).isNull(), F.lit(False))
+    return lenient_long(text).isNull() & F.coalesce(text.rlike(_NUMBER), F.lit(False))
 
 
 def strict_long(number: Column) -> Column:
