@@ -12,6 +12,9 @@ import pytest
 from memtier.plans import queries, streams
 from memtier.schemas import MESSAGE, TIER, TOPIC_RECORD
 from memtier.session import new_run_dir
+from memtier.sinks.jdbc import split_exportable
+from memtier.sinks.tier_table import append_points
+from memtier.sources.tables import read_tier
 
 DAY = dt.datetime(2026, 3, 1)
 MIN = 60_000
@@ -192,6 +195,26 @@ def test_validation_names_the_first_broken_rule(spark):
     }
 
 
+STATS = "key string, time timestamp, min_value long, max_value long, avg_value long"
+
+
+def test_windows_that_do_not_fit_the_relational_table_are_split_off(spark):
+    low, high = -(2**31), 2**31 - 1
+    windows = [("k" * 30, utc(0), low, high, 0), ("k" * 31, utc(0), 1, 1, 1), ("a", utc(0), low - 1, 1, 1), ("b", utc(0), 1, high + 1, 1)]
+    fits, rest = split_exportable(spark.createDataFrame(windows, STATS))
+    same(fits, [(at(0), "k" * 30, low, high, 0)])
+    assert {r.key_name for r in rest.collect()} == {"k" * 31, "a", "b"}
+    assert [t for _, t in fits.dtypes] == ["timestamp", "string", "int", "int", "int"]
+
+
+def test_points_written_again_replace_themselves(spark):
+    path = f"{new_run_dir(spark, 'upserts')}/tier"
+    for value in (1, 2, 2):
+        append_points(spark.createDataFrame([("a", utc(0), value, value, value)], STATS), path)
+    same(streams.read_tier_flat(spark, path), [("a", at(0), 2, 2, 2)])
+    assert read_tier(spark, path).count() == 3
+
+
 def test_streams_give_what_batches_give(spark, root):
     same(streams.source_stream(spark, root), [(0, i, None, text, at(arrival)) for i, (text, arrival) in enumerate(TEXTS)])
     assert rows(streams.land_messages(spark, root)) == rows(queries.parse_messages(spark, root))
