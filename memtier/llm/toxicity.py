@@ -2,8 +2,10 @@
 
 The lexicon holds words and word stems that labelled toxic documents use far
 more often than others. Words of a text are matched exactly or within one
-edit: a Levenshtein automaton of the word runs over a trie of the lexicon, so
-only branches that can still match are followed. A term counts less where it
+edit: a Levenshtein automaton of the word runs over tries of the lexicon. Terms
+that are alike but for one letter share a trie, and a word is looked for in
+those that it may match. Words that clean documents keep using at least as
+often as toxic ones are no misspellings. A term counts less where it
 stands between quotation marks, as quoting abuse is not abuse. Weights of
 terms, of their misspellings and of the whole come from the labels.
 """
@@ -24,21 +26,23 @@ from pyspark.sql import functions as F
 OPENING, CLOSING = "\"“„«‹'‘", "\"”“»›'’"
 WINDOW = 8
 QUOTED = 0.3
-#: The share of toxic documents that must have a term for its misspellings to be looked for.
-COMMON = 0.01
 STEM = "*"
 _EDGES = string.punctuation + OPENING + CLOSING + "…–—¿¡"
 _SHORTEST, _STEM_LENGTHS = 4, range(5, 9)
 
 
 class LexiconTrie:
-    """Terms in a trie, matched by a bit-parallel Levenshtein automaton."""
+    """Words and stems in a trie, matched by a bit-parallel Levenshtein automaton.
+
+    A stem matches a word that begins with it. Its last letter has to be there,
+    as without that a shorter stem would match, which may be a harmless one.
+    """
 
     def __init__(self, terms: list[str]):
         self._root: dict = {}
         for term in terms:
             node = self._root
-            for c in term:
+            for c in [*term[:-2], term[-2:]] if term.endswith(STEM) else term:
                 node = node.setdefault(c, {})
             node[""] = term
 
@@ -60,7 +64,12 @@ class LexiconTrie:
                     if best is not None:
                         found.append((best, child))
                     continue
-                same, after, before = places.get(c, 0), [], 0
+                same, after, before = places.get(c[0], 0), [], 0
+                if len(c) > 1:
+                    best = next((e for e, state in enumerate(states) if state & same), None)
+                    if best is not None:
+                        found.append((best, child[""]))
+                    continue
                 for e, state in enumerate(states):
                     state = (state & same) << 1
                     if e:
@@ -74,52 +83,70 @@ class LexiconTrie:
 
 @dataclass
 class Hit:
-    """A lexicon term in a text: exactly or misspelt, and whether quoted."""
+    """A lexicon term in a text: exactly or misspelt, by which word, and whether quoted."""
 
     term: str
     misspelt: bool
+    word: str
     quoted: bool
 
 
+def _one_less(word: str, kept: int = 0) -> list[str]:
+    """The word, and the word without any one of its letters but for the last ``kept``."""
+    return [word, *[word[:i] + word[i + 1 :] for i in range(len(word) - kept)]]
+
+
+def _tries(keys: dict[str, list[str]]) -> dict[str, LexiconTrie]:
+    """For each key a trie of the terms that have it."""
+    terms = defaultdict(set)
+    for term, each in keys.items():
+        for key in each:
+            terms[key].add(term)
+    return {key: LexiconTrie(sorted(each)) for key, each in terms.items()}
+
+
 @dataclass
 class Matcher:
     """Finds lexicon terms in texts, remembering words it has judged."""
 
-    words: frozenset[str]
-    stems: frozenset[str]
-    misspellable: list[str]
+    terms: list[str]
+    misspelt: dict[str, float]
+    ordinary: frozenset[str] = frozenset()
     _clean: set[str] = field(default_factory=set)
-    _hits: dict[str, tuple[str, bool]] = field(default_factory=dict)
+    _hits: dict[str, tuple[str, bool, str]] = field(default_factory=dict)
 
     def __post_init__(self):
-        self._trie = LexiconTrie(self.misspellable)
-        # one edit leaves the first or the last half of a term as it is
-        self._heads = frozenset(t[: len(t) // 2] for t in self.misspellable)
-        self._tails = frozenset(t[len(t) // 2 :] for t in self.misspellable)
-        self._head_lengths, self._tail_lengths = (sorted({len(t) for t in x}) for x in (self._heads, self._tails))
-
-    def _may_be_misspelt(self, word: str) -> bool:
-        for length in self._head_lengths:
-            if word[:length] in self._heads:
-                return True
-        for length in self._tail_lengths:
-            if word[-length:] in self._tails:
-                return True
-        return False
-
-    def _judge(self, token: str) -> tuple[str, bool] | None:
+        self._words = frozenset(t for t in self.terms if not t.endswith(STEM))
+        self._stems = frozenset(t[:-1] for t in self.terms if t.endswith(STEM))
+        # a word and a term within one edit are alike once each has lost a letter at most
+        self._word_tries = _tries({t: _one_less(t) for t in self.misspelt if not t.endswith(STEM)})
+        self._stem_tries = _tries({t: _one_less(t[:-1], 1) for t in self.misspelt if t.endswith(STEM)})
+
+    def _nearest(self, word: str) -> str | None:
+        """The term within one edit whose misspellings weigh most, whole words first."""
+        keys = _one_less(word)
+        if self._word_tries.keys().isdisjoint(keys):
+            if not self._stem_tries:
+                return None
+            # a stem stands in the word with its own length, or with one letter more or less
+            ends = range(_STEM_LENGTHS.start - 1, min(_STEM_LENGTHS.stop, len(word)) + 1)
+            keys = [key for end in ends for key in _one_less(word[:end], 1)]
+            if self._stem_tries.keys().isdisjoint(keys):
+                return None
+        tries = [t[key] for t in (self._word_tries, self._stem_tries) for key in keys if key in t]
+        near = {term for trie in tries for _, term in trie.within(word, 1)}
+        return max(near, key=lambda t: (not t.endswith(STEM), self.misspelt[t], t), default=None)
+
+    def _judge(self, token: str) -> tuple[str, bool, str] | None:
         word = token.strip(_EDGES)
-        if word in self.words:
-            return word, False
-        if self.stems:
+        if word in self._words:
+            return word, False, word
+        if self._stems:
             for length in _STEM_LENGTHS:
-                if word[:length] in self.stems and len(word) >= length:
-                    return word[:length] + STEM, False
-        if self._may_be_misspelt(word):
-            near = self._trie.within(word, 1)
-            if near:
-                return min(near)[1], True
-        return None
+                if word[:length] in self._stems and len(word) >= length:
+                    return word[:length] + STEM, False, word
+        near = None if word in self.ordinary else self._nearest(word)
+        return (near, True, word) if near else None
 
     def find(self, text: str | None) -> tuple[list[Hit], int]:
         """The terms of a text and its number of words."""
@@ -151,11 +178,11 @@ class ToxicityModel:
 
     exact: dict[str, float]
     misspelt: dict[str, float]
+    ordinary: frozenset[str]
     final: np.ndarray
 
     def matcher(self) -> Matcher:
-        stems = frozenset(t[:-1] for t in self.exact if t.endswith(STEM))
-        return Matcher(frozenset(t for t in self.exact if not t.endswith(STEM)), stems, list(self.misspelt))
+        return Matcher(list(self.exact), self.misspelt, self.ordinary)
 
     def features(self, hits: list[Hit], words: int) -> list[float]:
         strongest: dict[str, float] = defaultdict(float)
@@ -248,29 +275,29 @@ def train_toxicity(
     )
     exact = _lexicon([(r["term"], r["toxic"], r["clean"]) for r in counts], n_toxic, n_clean, least_odds)
     exact = dict(sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:max_terms])
-    has_stem = lambda t: any(t[:n] + STEM in exact for n in _STEM_LENGTHS)
-    common = {r["term"] for r in counts if r["toxic"] >= COMMON * n_toxic}  # misspellings of rare terms are rarer still
-    whole = [t for t in exact if t in common and not t.endswith(STEM) and len(t) > _SHORTEST and not has_stem(t)]
-    draft = ToxicityModel(exact, dict.fromkeys(whole, 0.0), np.zeros(4))
+    draft = ToxicityModel(exact, exact, frozenset(), np.zeros(4))
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = draft.matcher()
         for batch in batches:
             found = [matcher.find(text) for text in batch["text"]]
-            hits = [sorted({(h.term, h.misspelt, h.quoted) for h in each}) for each, _ in found]
+            hits = [sorted({(h.term, h.misspelt, h.word, h.quoted) for h in each}) for each, _ in found]
             yield pd.DataFrame({"toxic": batch["toxic"], "words": [n for _, n in found], "hits": hits})
 
-    schema = "toxic int, words long, hits array<struct<term: string, misspelt: boolean, quoted: boolean>>"
+    schema = "toxic int, words long, hits array<struct<term: string, misspelt: boolean, word: string, quoted: boolean>>"
     rows = texts.mapInPandas(match, schema).collect()
-    near = Counter((h["term"], r["toxic"]) for r in rows for h in r["hits"] if h["misspelt"])
+    uses = Counter(x for r in rows for x in {(h["word"], r["toxic"]) for h in r["hits"] if h["misspelt"]})
+    known = {word for (word, toxic), n in uses.items() if not toxic and n >= 3}
+    ordinary = frozenset(w for w in known if _log_odds(uses[w, 1], uses[w, 0], n_toxic, n_clean) <= 0)
+    hits = [[Hit(*h) for h in r["hits"] if not h["misspelt"] or h["word"] not in ordinary] for r in rows]
+    near = Counter(x for r, each in zip(rows, hits, strict=True) for x in {(h.term, r["toxic"]) for h in each if h.misspelt})
     misspelt = {}
-    for term in whole:
-        # without a misspelling in the sample it weighs a little less than the term itself
-        odds = _log_odds(near[term, 1] + 0.5, near[term, 0], n_toxic, n_clean) if near[term, 0] else exact[term]
-        if odds >= least_odds:
-            misspelt[term] = 0.8 * min(odds, exact[term])
-    model = ToxicityModel(exact, misspelt, np.zeros(4))
-    features = np.array([model.features([Hit(*h) for h in r["hits"]], r["words"]) for r in rows])
+    for term, odds in exact.items():
+        # without a misspelling in clean documents it weighs a little less than the term itself
+        found = _log_odds(near[term, 1] + 0.5, near[term, 0], n_toxic, n_clean) if near[term, 0] else odds
+        misspelt[term] = 0.8 * max(0.0, min(found, odds))
+    model = ToxicityModel(exact, misspelt, ordinary, np.zeros(4))
+    features = np.array([model.features(each, r["words"]) for r, each in zip(rows, hits, strict=True)])
     model.final = _fit_logistic(features, np.array([r["toxic"] for r in rows], float))
     return model
 

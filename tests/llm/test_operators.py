@@ -285,6 +285,17 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert scores[401] < min(s for i, s in scores.items() if i < 400 and toxic[i])
 
 
+def test_misspellings_of_short_rare_and_stemmed_terms_are_found(spark):
+    abuse = ["scum"] * 200 + ["blockhead", "blockheads", "blockheaded"] * 133 + ["nitwit"] * 5
+    texts = [f"{sentence(i, 12)} {word}" for i, word in enumerate(abuse)] + [f"{sentence(-i, 12)} slum" for i in range(800)]
+    cases = ["scumm", "blokheads", "blokheadish", "nitwitt", "slum", "stone"]  # misspelt abuse made up for the test
+    labels = spark.createDataFrame([(i, int(i < len(abuse))) for i in range(len(texts))], "doc_id long, toxic int")
+    docs = table(spark, texts + [f"{sentence(9, 12)} {case}" for case in cases])
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect()}
+    *found, rare, slum, stone = (scores[len(texts) + i] for i in range(len(cases)))
+    assert min(found) >= 0.5 > slum and rare > stone
+
+
 def test_lexicon_trie_matches_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
