@@ -6,7 +6,8 @@ of the corpus gets one surrogate, derived from a secret key, so mentions of
 one person or account stay mentions of one. Digits become digits, letters
 become letters of the same script and case, given names become given names of
 the same gender. A surrogate that two entities share, or that is itself an
-entity of the corpus, is drawn anew until all are distinct.
+entity of the corpus, is drawn anew until all are distinct; after a few draws
+it gets longer each time, as short entities have few surrogates of their length.
 
 All steps are Spark SQL expressions.
 """
@@ -38,6 +39,9 @@ _PERSON = rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(n for line in GIVEN_NAMES fo
 #: Every alternative starts at the edge of a word, so the expression fails fast inside one.
 ENTITY = rf"(?<![\p{{L}}\p{{N}}.+])(?:{_ADDRESS}|{_PHONE}|{_ACCOUNT}|{_PERSON}|{_EMAIL}){_END}"
 
+#: Redraws of a surrogate before it may be longer than its entity.
+SAME_LENGTH_DRAWS = 3
+
 _HEX = "0123456789abcdef"
 _DIGITS = "0123456789012345"
 #: Consonants and vowels that stand for the sixteen hexadecimal digits.
@@ -73,10 +77,18 @@ def _reshaped(entity: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), replaced), "")
 
 
+def _lengthened(entity: Column, more: Column) -> Column:
+    """The entity with the end of its first word, or of its digits, repeated ``more`` times."""
+    head = F.when(entity.rlike(r"\p{L}"), F.regexp_extract(entity, r"^[^\p{L}\p{N}]*[\p{L}\p{N}]+", 0)).otherwise(entity)
+    longer = F.concat(head, F.repeat(F.right(head, F.lit(1)), more), entity.substr(F.length(head) + 1, F.length(entity)))
+    return F.when((more > 0) & ~entity.rlike(rf"^{_ADDRESS}$"), longer).otherwise(entity)
+
+
 def _draw(entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity at the given attempt."""
     secret = lambda value: F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value), 256)
     stream = secret(entity)
+    entity = _lengthened(entity, attempt - SAME_LENGTH_DRAWS)
     octet = lambda i: F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10)
     address = F.concat_ws(".", *(octet(i) for i in range(4)))
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)

@@ -264,6 +264,14 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert drawn.select("surrogate").union(many).distinct().count() == 20_000
 
 
+def test_every_entity_gets_a_surrogate_where_its_shape_has_few(spark):
+    names = [f"{c}--" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] + [f"{c}{v}" for c in "BCDFGHJKLMNPRSTV" for v in "aeiou"]
+    names += [f"{c}@{d}.com" for c in "bcdfghjklm" for d in "bcdfghjklm"]  # made up for the test
+    drawn = surrogates.distinct_surrogates(spark.createDataFrame([(n,) for n in names], "entity string"), "key").collect()
+    assert sorted(r.entity for r in drawn) == sorted(names)
+    assert len({r.surrogate for r in drawn} | set(names)) == 2 * len(names)
+
+
 def test_language_and_toxicity_on_held_out_texts(spark):
     other = "fluss stein wolke ahorn bernstein hafen laterne wiese kupfer stille garten brücke falke glut schnee".split()
     texts, langs, toxic = [], [], []
