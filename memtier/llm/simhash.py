@@ -174,10 +174,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest id.
+    """The documents without near-duplicates: one row of each group.
 
-    Keeps all columns. Of several rows with that id one stays. Rows without
-    an id go, as nothing can name them.
+    Keeps all columns. Rows are told apart by a key of their own, so different
+    texts that share an id and texts without an id are judged like any other.
+    The row with the smallest id stays, one without an id only among such rows.
     """
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*(f"`{c}`" for c in docs.columns))
+    # written, as the keys depend on how the rows are laid out
+    keyed = stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "simhash-rows")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")), shingle, radius)
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "row.doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    kept = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")

@@ -58,7 +58,9 @@ def test_no_documents_give_no_shards(spark, folder):
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "one two three four"), (1, "one two three four"), (None, "five six seven eight"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted(r.doc_id for r in simhash.keep_one_per_group(docs).collect()) == [1, 2]
+    more = docs.union(spark.createDataFrame([(1, "nine ten eleven twelve"), (None, "one two three four")], docs.schema))
+    kept = {(r.doc_id, r.text) for r in simhash.keep_one_per_group(more).collect()}
+    assert kept == {(1, rows[0][1]), (None, rows[2][1]), (2, None), (1, "nine ten eleven twelve")}
     for apply in (corpus_pipeline.mix, corpus_pipeline.shard):
         source = docs.selectExpr("*", "cast(null as string) as source")
         assert apply(spark, source, "").count() >= 3
