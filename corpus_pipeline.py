@@ -19,7 +19,7 @@ from memtier.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters."""
+    """Drops documents without a language: null texts, texts without letters and unclear ones."""
     return with_language(docs)
 
 

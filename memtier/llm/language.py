@@ -153,6 +153,8 @@ class DocumentScorer:
 
     def score(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, probability) of each text; UNKNOWN and 0 if it is null or has no letter."""
+        if not self._model.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
         documents = [segments(t) if t and _LETTER.search(t) else [] for t in texts]
         if len(self._places) > _CACHED_WORDS:
             self._places, self._scores = {}, self._scores[:0]
@@ -161,7 +163,7 @@ class DocumentScorer:
         self._scores = np.concatenate((self._scores, self._model.word_scores(fresh)))
         out = []
         for words in documents:
-            if not words or not self._model.languages:
+            if not words:
                 out.append((UNKNOWN, 0.0))
                 continue
             places = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
@@ -227,7 +229,15 @@ def identify_languages(docs: DataFrame, learns: Column) -> DataFrame:
     return docs.select("doc_id", identify("text").alias("found")).select("doc_id", "found.*")
 
 
-def with_language(docs: DataFrame) -> DataFrame:
-    """The documents in a language the corpus names, with all their columns."""
-    identify = _identify(train_labeller(docs, F.lit(True)))
-    return docs.where(identify("text")["lang_pred"] != UNKNOWN)
+def with_language(docs: DataFrame, least: float = 0.15) -> DataFrame:
+    """The documents in a language the corpus names, with all their columns.
+
+    Drops texts without letters and those whose language the network cannot
+    tell: its probability is less than ``least`` of the way from chance to
+    certainty. If no document names its language, all with letters stay.
+    """
+    model = train_labeller(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    chance = 1 / len(model.languages)
+    return docs.where(_identify(model)("text")["score"] >= chance + least * (1 - chance))

@@ -293,6 +293,16 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert scores[401] < min(s for i, s in scores.items() if i < 400 and toxic[i])
 
 
+def test_languages_without_labels_and_unclear_texts(spark, monkeypatch):
+    docs = table(spark, ["river stone", "12 34", None])
+    assert {(r.lang_pred, r.score) for r in language.identify_languages(docs, F.lit(True)).collect()} == {("und", 0.0)}
+    assert [r.doc_id for r in language.with_language(docs).collect()] == [0]
+    unsure = language.ByteLabeller(["de", "en", "fr"])
+    unsure._out[:] = 0
+    monkeypatch.setattr(language, "train_labeller", lambda *_: unsure)
+    assert language.with_language(docs).count() == 0
+
+
 def test_misspellings_of_short_rare_and_stemmed_terms_are_found(spark):
     abuse = ["scum"] * 200 + ["blockhead", "blockheads", "blockheaded"] * 133 + ["nitwit"] * 5
     texts = [f"{sentence(i, 12)} {word}" for i, word in enumerate(abuse)] + [f"{sentence(-i, 12)} slum" for i in range(800)]
