@@ -78,7 +78,7 @@ def _search(items: Broadcast, shingle: int, containment: float) -> Callable:
 
 def _searches(benchmark: DataFrame, shingle: int, containment: float, block_bytes: int) -> Iterator[Callable]:
     """A column function from text to contained items for each block of the benchmark."""
-    items = benchmark.select("item_id", "text").where("item_id is not null").distinct()
+    items = benchmark.select("item_id", "text").distinct()
     total = items.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
     blocks = ceil(total / block_bytes)
     for block in range(blocks):
@@ -99,7 +99,7 @@ def contained_items(
     containment. A text of fewer words than a shingle is one shingle, found
     only in an equally short text; null and wordless texts contain nothing
     and are contained nowhere. Repeated documents are reported each; repeated
-    items count once. An empty table on either side gives no rows.
+    items count once, and items without an id are found like others. An empty table on either side gives no rows.
     """
     found = [
         docs.select("doc_id", F.explode(search("text")).alias("item"))

@@ -202,6 +202,9 @@ def test_contained_items_match_all_pairs(spark):
     clean = decontamination.without_benchmark(table(spark, texts), benchmark)
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert decontamination.contained_items(table(spark, texts), benchmark.where("false")).count() == 0
+    nameless = benchmark.selectExpr("cast(null as long) as item_id", "text")
+    assert {r.doc_id for r in decontamination.contained_items(table(spark, texts), nameless).collect()} == {d for d, _ in expected}
+    assert decontamination.without_benchmark(table(spark, texts), nameless).count() == clean.count()
 
 
 def test_byte_model_is_a_distribution_and_learns(spark):
