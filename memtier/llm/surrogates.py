@@ -33,7 +33,7 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Madame", "Monsieur",
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,5}|\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,5}|\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}|\d{3}[.-]\d{3}[.-]\d{4}"
 _ACCOUNT = r"\d{4}(?:[ -]\d{4}){3}|\d{13,19}|\d{3}-\d{2}-\d{4}"
 _PERSON = rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(n for line in GIVEN_NAMES for n in line)}) \p{{Lu}}[\p{{L}}'-]+"
 #: Every alternative starts at the edge of a word, so the expression fails fast inside one.

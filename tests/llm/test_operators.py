@@ -267,6 +267,12 @@ def test_surrogates_are_distinct_consistent_and_alike(spark):
     assert drawn.select("surrogate").union(many).distinct().count() == 20_000
 
 
+def test_plain_telephone_numbers_are_replaced(spark):
+    texts = ["Call 212-555-0147 or 212.555.0148.", "from 2024-05-01 to 10-20-30"]  # numbers made up for the test
+    first, second = (r.text for r in surrogates.pseudonymize(table(spark, texts), "key").orderBy("doc_id").collect())
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3}\.\d{3}\.\d{4}\.", first) and "555-0147" not in first and second == texts[1]
+
+
 def test_every_entity_gets_a_surrogate_where_its_shape_has_few(spark):
     names = [f"{c}--" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] + [f"{c}{v}" for c in "BCDFGHJKLMNPRSTV" for v in "aeiou"]
     names += [f"{c}@{d}.com" for c in "bcdfghjklm" for d in "bcdfghjklm"]  # made up for the test
