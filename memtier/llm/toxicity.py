@@ -20,7 +20,7 @@ from math import log, log1p
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPENING, CLOSING = "\"“„«‹'‘", "\"”“»›'’"
@@ -248,17 +248,15 @@ def train_toxicity(
     The sample has at most ``per_label`` documents of each label, picked by a
     hash of their id; the lexicon has at most ``max_terms`` terms.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
+    known = (
         labels.where(learns & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .distinct()
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_label)
-        .drop("place")
     )
+    # every task keeps its smallest hashes only
+    smallest = lambda toxic: known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
     session = docs.sparkSession
-    chosen = session.createDataFrame(sample.collect(), "doc_id long, toxic int")  # bounded, so it can be broadcast
+    chosen = session.createDataFrame(smallest(0).collect() + smallest(1).collect(), "doc_id long, toxic int")  # bounded, so it can be broadcast
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
