@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from memtier.llm import (
     decontamination,
+    filter_audit,
     language,
     mixing,
     nearest,
@@ -94,3 +95,8 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth vector."""
     return nearest.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes at every step of every order of the five filters."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
