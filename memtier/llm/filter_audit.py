@@ -28,7 +28,9 @@ SYMBOLS = b"#$%&*|"
 COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost")
 
 
-@F.pandas_udf("struct<words: long, distinct: long, capitals: long, symbols: long>")
+MEASURES = "struct<words: long, distinct: long, capitals: long, symbols: long>"
+
+
 def _measures(texts: pd.Series) -> pd.DataFrame:
     """Words, distinct words, capitals A-Z and odd symbols of UTF-8 texts; bytes are parted at ASCII white space only."""
     rows = []
@@ -46,7 +48,7 @@ def text_failures(text: Column) -> dict[str, Column]:
     the characters are capitals A-Z. D: holds one of ``#$%&*|``. Words are
     parted by ASCII white space and compare with case.
     """
-    found = _measures(text.cast("binary"))
+    found = F.pandas_udf(_measures, MEASURES)(text.cast("binary"))
     return {
         "A": found["words"] < 50,
         "B": found["distinct"] * 100 < found["words"] * 65,
