@@ -19,6 +19,7 @@ from memtier.llm import (
     packing,
     ppm,
     secret_scan,
+    shingle_join,
     simhash,
     surrogates,
     toxicity,
@@ -100,3 +101,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What each quality filter removes at every step of every order of the five filters."""
     return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document by shared runs of four words."""
+    return shingle_join.similar_groups(read_table(spark, root, "documents"), shingle=4, percent=85)
