@@ -10,12 +10,13 @@ they share. Cells are numbered per size band (powers of two), and a document is
 entered in every band that a larger partner may be in.
 
 Documents that share a cell form a bucket. First every document of a bucket is
-held against one leader, which joins large groups of near copies at once. Then,
-in the buckets that still hold several groups, all documents of different groups
-are compared by bit sketches, whose Hamming distance is never above the number
-of shingles that only one set holds. What passes is verified on the whole sets.
-Buckets of many documents are compared in blocks, so no link is lost and no
-bucket has to fit into one task.
+held against one leader, which joins large groups of near copies at once. In the
+buckets that still hold several groups, documents of different groups are
+compared by bit sketches, whose Hamming distance is never above the number of
+shingles that only one set holds: first for as few pairs as would join all that
+are near, then, with the groups that these have left, for all pairs. What passes
+is verified on the whole sets. Buckets of many documents are compared in blocks,
+so no link is lost and no bucket has to fit into one task.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from memtier.llm.components import connected_components
 from memtier.llm.shingles import shingles_of, words_of
 from memtier.llm.staging import stage
 
-SKETCH = "struct<size: long, digest: binary, cells: array<long>, bits: binary>"
+SKETCH = "struct<size: long, digest: binary, cells: array<long>>"
+SET = "struct<size: long, hashes: binary, bits: binary>"
 BLOCK = 4096
 
 
@@ -84,9 +86,9 @@ def shown_cells(hashes: np.ndarray, percent: int) -> np.ndarray:
 def parity_bits(hashes: np.ndarray) -> bytes:
     """A bit for each value of the low hash bits, set if an odd number of shingles has it.
 
-    The number of bits is a power of two, at least twice the size of the set.
+    The number of bits is a power of two, at least eight times the size of the set.
     """
-    width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    width = max(64, 1 << (8 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -102,14 +104,29 @@ def _sketches(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         for text in texts:
             hashes = shingle_hashes(text, shingle)
             cells = shown_cells(hashes, percent).view(np.int64) if len(hashes) else ()
-            rows.append((len(hashes), xxhash.xxh128_digest(hashes.tobytes()), cells, parity_bits(hashes) if len(hashes) else b""))
-        return pd.DataFrame(rows, columns=["size", "digest", "cells", "bits"])
+            rows.append((len(hashes), xxhash.xxh128_digest(hashes.tobytes()), cells))
+        return pd.DataFrame(rows, columns=["size", "digest", "cells"])
 
     return docs.select("doc_id", F.pandas_udf(sketch, SKETCH)(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
 
 
-def _near_pairs(percent: int):
-    """Pairs of a bucket's documents from different groups whose bit sketches are near enough."""
+def _whole_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """All hashes and the bit sketch of the sets that are to be compared."""
+
+    def whole(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_hashes(text, shingle) for text in texts]
+        return pd.DataFrame({"size": map(len, sets), "hashes": [s.tobytes() for s in sets], "bits": map(parity_bits, sets)})
+
+    texts = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return texts.select(F.col("doc_id").alias("id"), F.pandas_udf(whole, SET)(F.col("text").cast("binary")).alias("s")).select("id", "s.*")
+
+
+def _near_pairs(percent: int, spanning: bool):
+    """Pairs of a bucket's documents from different groups whose bit sketches are near enough.
+
+    With ``spanning`` the groups of a pair count as one from then on, so there
+    are fewer pairs than documents.
+    """
 
     def pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, int]]:
         width = min(map(len, bits)) // 8
@@ -118,16 +135,20 @@ def _near_pairs(percent: int):
         order = np.argsort(groups == names[counts.argmax()], kind="stable")
         ids, groups, sizes, sketches = ids[order], groups[order], sizes[order], sketches[order]
         for i in range(len(ids) - counts.max()):  # the largest group comes last and is not held against itself
-            apart = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-            near = (apart <= most_apart(sizes[i + 1 :] + sizes[i], percent)) & (groups[i + 1 :] != groups[i])
-            for j in (np.flatnonzero(near) + i + 1).tolist():
-                yield int(ids[i]), int(ids[j])
+            others = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
+            apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            near = apart <= most_apart(sizes[others] + sizes[i], percent)
+            for j in others[near][np.argsort(apart[near], kind="stable")].tolist():
+                if groups[j] != groups[i]:
+                    yield int(ids[i]), int(ids[j])
+                    if spanning:
+                        groups[groups == groups[j]] = groups[i]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for _, bucket in groupby(rows, key=lambda row: row[:3]):
             ids, groups, sizes, bits = list(zip(*bucket, strict=True))[3:]
-            found = set(pairs(np.array(ids), np.array(groups), np.array(sizes), bits))
+            found = list(pairs(np.array(ids), np.array(groups), np.array(sizes), bits))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
@@ -160,17 +181,17 @@ def _grouped(members: DataFrame, links: DataFrame | None) -> DataFrame:
     )
 
 
-def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
+def _leader_pairs(members: DataFrame) -> DataFrame:
     """One pair for each document: with the leader it shares most buckets with, if that is of another group."""
-    leader = F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(seed))).alias("leader")
+    leader = F.min_by(F.struct("id", "group"), F.xxhash64("id")).alias("leader")
     leaders = members.groupBy("key").agg(leader, F.min("group").alias("least"), F.max("group").alias("most"))
     held = members.join(leaders.where("least < most"), "key").where("group <> leader.group")
     shared = held.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).agg(F.count("*").alias("n"))
     return shared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different groups in a bucket that their bit sketches do not rule out."""
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Pairs of different groups in a bucket that their bit sketches do not rule out."""
     open_buckets = (
         members.groupBy("key")
         .agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("most"))
@@ -183,16 +204,16 @@ def _remaining_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> D
         members.join(open_buckets, "key")
         .select("key", "id", "group", block.alias("own"), others.alias("other"))
         .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "group")
-        .join(sketches.select("id", "size", "bits"), "id")
+        .join(sets.select("id", "size", "bits"), "id")
         .select("key", "i", "j", "id", "group", "size", "bits")
         .repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
-        .mapInArrow(_near_pairs(percent), "a long, b long")
+        .mapInArrow(_near_pairs(percent, spanning), "a long, b long")
         .distinct()
     )
 
 
-def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, leader_rounds: int = 2) -> DataFrame:
+def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
     Documents are linked if the shingles that both have are at least ``percent``
@@ -208,22 +229,22 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, leader_
     sets = (
         rows.where("size > 0 and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "cells", "bits")))
+        .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "cells")))
     )
     distinct = stage(sets, "shingle-sets")
     cells = distinct.select(F.explode("cells").alias("key"), "id")
     shared = cells.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     members = stage(cells.join(shared.select("key"), "key", "left_semi").distinct(), "shingle-buckets")
-    whole = F.pandas_udf(lambda texts: texts.map(lambda text: shingle_hashes(text, shingle).tobytes()), "binary")
-    partners = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.join(partners, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    hashes = stage(texts.select(F.col("doc_id").alias("id"), whole(F.col("text").cast("binary")).alias("hashes")), "shingle-hashes")
+    whole = stage(_whole_sets(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle), "shingle-hashes")
 
     found: list[DataFrame] = []
-    for step in range(leader_rounds + 1):
+    for candidates in (
+        _leader_pairs,
+        lambda grouped: _remaining_pairs(grouped, whole, percent, spanning=True),
+        lambda grouped: _remaining_pairs(grouped, whole, percent, spanning=False),
+    ):
         grouped = stage(_grouped(members, reduce(DataFrame.union, found) if found else None), "shingle-grouped")
-        pairs = _leader_pairs(grouped, step) if step < leader_rounds else _remaining_pairs(grouped, distinct, percent)
-        found.append(stage(_verified(pairs, hashes, percent), "shingle-links"))
+        found.append(stage(_verified(candidates(grouped), whole, percent), "shingle-links"))
     groups = connected_components(reduce(DataFrame.union, found))
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("component_id")

@@ -45,12 +45,12 @@ def all_pairs(sets, percent):
     return group
 
 
-@pytest.mark.parametrize(("length", "percent", "rounds", "block"), [(4, 85, 2, 4096), (5, 80, 0, 10)])
-def test_groups_match_all_pairs(spark, monkeypatch, length, percent, rounds, block):
+@pytest.mark.parametrize(("length", "percent", "block"), [(4, 85, 4096), (5, 80, 10)])
+def test_groups_match_all_pairs(spark, monkeypatch, length, percent, block):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     made = texts()
     table = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(made)], "doc_id long, text string, size int, key string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(table, length, percent, rounds).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(table, length, percent).collect()}
     sets = [shingles(t, length) for t in made]
     assert found == {i: (len(sets[i]), g) for i, g in enumerate(all_pairs(sets, percent))}
 
