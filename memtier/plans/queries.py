@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtier.functions.clocks import clock_as_utc, clock_as_wall_time, offset_minutes
-from memtier.operators import analytics, extras, landed, messages, rollup, stats, tiers
-from memtier.schemas import MINUTE_MS, STREAM_TIER_SIZES_MS
+from memtier.operators import analytics, charts, devices, extras, landed, messages, quantiles, rollup, stats, tiers
+from memtier.schemas import MINUTE_MS, STREAM_TIER_SIZES_MS, SUMMARY_TIER
 from memtier.session import new_run_dir
+from memtier.sinks.tier_table import append_summaries
 from memtier.sources.tables import read_tier, read_written, table_path
 from memtier.sources.topic import read_topic
 
@@ -29,6 +30,10 @@ CATCH_UP_AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0, 1000, tzinfo=UTC)
 REBUILD_ANCHOR = dt.datetime(2026, 3, 1, 0, 0, tzinfo=UTC)
 DAILY_FIRST_RUN = dt.datetime(2026, 3, 14, tzinfo=UTC)
 DAILY_LAST_RUN = dt.datetime(2026, 3, 31, tzinfo=UTC)
+QUANTILE_SPANS = (
+    (dt.datetime(2026, 3, 1, tzinfo=UTC), dt.datetime(2026, 3, 31, tzinfo=UTC)),
+    (dt.datetime(2026, 3, 8, 7, 13, tzinfo=UTC), dt.datetime(2026, 3, 20, 19, 41, tzinfo=UTC)),
+)
 LATE_DELAY_MS = 600_000
 HOUR_MS = 3_600_000
 
@@ -346,3 +351,37 @@ def memory_pressure_alerts(spark: SparkSession, root: str, threshold: int = 90,
     """Spells in which a pool on one device stayed nearly full."""
     r = _readings(spark, root, record_fields=("sensor_id",))
     return analytics.memory_pressure_alerts(r, threshold, min_readings)
+
+
+def tier_quantiles(spark: SparkSession, root: str, spans=QUANTILE_SPANS) -> DataFrame:
+    """Median and 95th percentile per pool for spans of time, from a stored tier of summaries."""
+    path = f"{new_run_dir(spark, 'quantiles')}/summaries_1min"
+    append_summaries(quantiles.window_summaries(_readings(spark, root)), path)
+    return quantiles.span_quantiles(read_written(spark, path, SUMMARY_TIER), spans)
+
+
+def reporting_sessions(spark: SparkSession, root: str, max_pause_hours: int = 6) -> DataFrame:
+    """Spells in which a device reported without a long pause."""
+    return devices.reporting_sessions(_accepted(spark, root, ("event_ms", "sensor_id")), max_pause_hours * HOUR_MS)
+
+
+def utilization_shifts(spark: SparkSession, root: str, min_dates: int = 5, penalty: float = 75) -> DataFrame:
+    """Dates on which the usual utilization of a pool on a device changed for good."""
+    return devices.utilization_shifts(_readings(spark, root, record_fields=("sensor_id",)), min_dates, penalty)
+
+
+def alerts_with_context(spark: SparkSession, root: str, threshold: int = 90, min_readings: int = 3) -> DataFrame:
+    """Memory pressure alerts with the last 5-minute point stored for their pool before them."""
+    points = tiers.current_points(coarse_tier(spark, root), strict=False)
+    return devices.with_last_point(memory_pressure_alerts(spark, root, threshold, min_readings), points)
+
+
+def pool_full_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which a pool of a device will be full, if that is within 90 days."""
+    fields = {"record_fields": ("sensor_id",), "pool_fields": ("allocated", "size")}
+    return devices.pool_full_forecast(_readings(spark, root, **fields, deduplicate=False))
+
+
+def chart_points(spark: SparkSession, root: str, n_points: int = 200) -> DataFrame:
+    """Each pool's stored 1-minute averages, cut to the points that keep their shape."""
+    return charts.chart_points(unpack_metrics(spark, root), n_points)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memtier.operators import landed, messages, tiers
+from memtier.functions.timecols import MICROS_PER_HOUR
+from memtier.operators import devices, landed, messages, tiers
 from memtier.plans import jobs
 from memtier.plans.queries import REBUILD_ANCHOR, pool_stats_1min, snapshots, topic
 from memtier.schemas import READING, STREAM_TIER_SIZES_MS, TOPIC_RECORD
@@ -140,3 +141,18 @@ def keystats_export(spark: SparkSession, root: str) -> DataFrame:
 def rollup_rebuild(spark: SparkSession, root: str, anchor=REBUILD_ANCHOR, as_of=None) -> DataFrame:
     run = new_run_dir(spark, "rebuild")
     return jobs.rebuild_rollup(spark, table_path(root, "metrics_1min"), f"{run}/tier_5min", anchor, as_of)
+
+
+def silent_device_alerts(spark: SparkSession, root: str, max_silence_hours: int = 24) -> DataFrame:
+    """Devices that sent nothing for longer than allowed, one alert for each silence."""
+    run = new_run_dir(spark, "silences")
+    heard, alerts, longest = f"{run}/heard", f"{run}/alerts", max_silence_hours * MICROS_PER_HOUR
+    sj.start_silence_alerts(topic_stream(spark, root), heard, alerts, f"{run}/_checkpoint", longest).awaitTermination()
+    return sj.standing_alerts(spark, heard, alerts, longest)
+
+
+def healed_rejects(spark: SparkSession, root: str, max_wait_hours: int = 6) -> DataFrame:
+    """Each rejected record with the first good one that its device sent soon after, if any."""
+    run = new_run_dir(spark, "healed")
+    sj.start_outcomes(topic_stream(spark, root), f"{run}/outcomes", f"{run}/_checkpoint").awaitTermination()
+    return devices.healed_rejects(read_written(spark, f"{run}/outcomes", sj.OUTCOMES), max_wait_hours * MICROS_PER_HOUR)

@@ -116,5 +116,19 @@ TIER = T.StructType(
     ]
 )
 
+# Stored summaries of windows, written like a tier.
+SUMMARY_TIER = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField(
+            "summary",
+            T.ArrayType(T.StructType([T.StructField("v", T.LongType()), T.StructField("n", T.LongType())])),
+        ),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
 # Flat statistics columns shared by the tiers.
 STATS_COLUMNS = ("key", "time", "min_value", "max_value", "avg_value")

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from memtier.functions.timecols import utc_day, window_end
-from memtier.operators import messages, stats
+from memtier.operators import devices, messages, stats
 from memtier.sinks import text as text_sink
 from memtier.sinks.tier_table import CLOCK, append_points, newest_stamp
-from memtier.sources.tables import read_tier
+from memtier.sources.tables import read_tier, read_written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -228,3 +228,61 @@ def start_text_export(source: DataFrame, prefix: str, checkpoint: str, trigger:
 
     writer = recs.writeStream.foreachBatch(export).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+HEARD = "sensor_id long, slot long, first long, last long, batch_id int"
+SILENCES = "sensor_id long, last_heard timestamp, missed_at timestamp, batch_id int"
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Writes what a micro-batch adds to a table; a replay of the batch puts it in the same place."""
+    rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
+
+
+def start_silence_alerts(
+    source: DataFrame, heard_path: str, alerts_path: str, checkpoint: str, max_silence_us: int, trigger: Mapping | None = None
+) -> StreamingQuery:
+    """Reports each device once it has sent nothing for longer than ``max_silence_us``.
+
+    Time moves on with every record of any device, so an alert is raised while
+    the silence lasts. What was heard is kept per device and slot of that
+    length; a micro-batch looks only at the slots since the present of the one
+    before, or since its own oldest record if that came late.
+    """
+    spark = source.sparkSession
+    recs = messages.records(source, ("broker_ts", "sensor_id"), None, event_time=False, deduplicate=False)
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(devices.heard_slots(batch, max_silence_us), heard_path, batch_id)
+        heard = read_written(spark, heard_path, HEARD)
+        now = F.col("batch_id") == batch_id
+        oldest, before = heard.agg(F.min(F.when(now, F.col("slot"))), F.max(F.when(~now, F.col("slot")))).first()
+        if oldest is None:
+            return
+        since = min(oldest, oldest if before is None else before) - 1
+        silent = devices.silences(heard.where(F.col("slot") >= since), max_silence_us)
+        known = read_written(spark, alerts_path, SILENCES).where(F.col("batch_id") != batch_id)
+        _write_batch(silent.join(known, ["sensor_id", "last_heard"], "left_anti"), alerts_path, batch_id)
+
+    writer = recs.writeStream.foreachBatch(raise_alerts).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def standing_alerts(spark: SparkSession, heard_path: str, alerts_path: str, max_silence_us: int) -> DataFrame:
+    """The alerts raised so far, without those that a record arriving late has proved wrong."""
+    silent = devices.silences(read_written(spark, heard_path, HEARD), max_silence_us)
+    alerts = read_written(spark, alerts_path, SILENCES).drop("batch_id")
+    return alerts.join(silent, ["sensor_id", "last_heard"], "left_semi")
+
+
+OUTCOMES = "kafka_partition int, kafka_offset long, msg_key string, broker_ts timestamp, reason string"
+
+
+def start_outcomes(source: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Lands who sent each record and whether it was good, without its text, each once per delivery."""
+    recs = messages.records(source, ("msg_key", "broker_ts"), None, deduplicate=False)
+    outcomes = recs.select("kafka_partition", "kafka_offset", "msg_key", "broker_ts", "reason")
+    writer = outcomes.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
