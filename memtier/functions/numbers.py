@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 _DECIMAL = "decimal(38,18)"
 
 
+def _whole_part(text: Column) -> Column:
+    """The part of a plain number before its point, null for any other text."""
+    whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]*)\.[0-9]*\s*$", 1)
+    return F.when(text.rlike(r"^\s*[+-]?\.[0-9]+\s*$"), F.lit(0)).otherwise(whole.try_cast("bigint"))
+
+
 def lenient_long(text: Column) -> Column:
     """Text of a JSON number or numeric string as a long, truncated toward zero.
 
     "38" and 38 give 38, 38.4 gives 38, -3.7 gives -3, 1e3 gives 1000. Null
     for null, for text that is not a number, and for numbers outside 64 bits.
-    Integers take the fast path; only other text goes through a decimal.
+    Integers take the fast path; of a plain fraction only the part before the
+    point is read, so no rounding can lift it; only powers of ten go through a
+    decimal. JSON numbers without quotes come with the precision of a double.
     """
-    return F.coalesce(text.try_cast("bigint"), text.try_cast(_DECIMAL).try_cast("bigint"))
+    return F.coalesce(text.try_cast("bigint"), _whole_part(text), text.try_cast(_DECIMAL).try_cast("bigint"))
 
 
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"

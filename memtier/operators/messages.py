@@ -5,7 +5,7 @@ are copies of one record read twice and count once. Equal text under another
 offset is another record (a producer retry) and counts again.
 
 The payload is parsed once with ``from_json`` (every leaf read as text, see
-``schemas.ENCLOSED_MESSAGE``), reduced to the few columns a consumer asks
+``schemas.MESSAGE_TEXT``), reduced to the few columns a consumer asks
 for, and only then de-duplicated by record id. The de-duplication is a
 ``dropDuplicates(id)``, planned as ``groupBy(id).agg(first(...))`` on a batch
 and as a stateful de-duplication on a stream: on a batch it pre-aggregates copies on the map side
@@ -27,6 +27,7 @@ metadata of another JSON type than declared is read as missing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from memtier.functions.clocks import clock_as_utc
 from memtier.functions.numbers import lenient_long, not_a_number, out_of_range, strict_long
 from memtier.functions.timecols import millis_to_ts
-from memtier.schemas import CORRUPT_COLUMN, ENCLOSED_MESSAGE
+from memtier.schemas import CORRUPT_COLUMN, enclosed_message
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
 
@@ -45,7 +46,13 @@ REASON_BAD_NUMBER = "bad_number"
 REASON_NO_EVENT_TIME = "no_event_time"
 REASON_NO_NAME = "no_name"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+# Only JSON as its standard has it: no single quotes, no NaN or Infinity.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Record-level columns a consumer may ask for, as expressions over the parsed
 # message ``m`` and the raw record.
@@ -69,18 +76,35 @@ _POOL_FIELDS = {
 }
 
 
+# Names and ends the lists that enclose a payload. No text can hold it by chance or by intent.
+_MARK = f"end{uuid.uuid4().hex}"
+
+
 def parse_payload(raw: DataFrame) -> DataFrame:
-    """Adds ``_parsed``, the payload parsed with the text schema (no row is dropped)."""
-    enclosed = F.concat(F.lit('{"message":'), F.col("value"), F.lit(',"end":0}'))
-    return raw.withColumn("_parsed", F.from_json(enclosed, ENCLOSED_MESSAGE, _JSON_OPTIONS))
+    """Adds ``_parsed`` (no row is dropped): the message, null if the payload is not one JSON object.
+
+    The parser would pass over anything after a complete value. The payload is
+    therefore read as the only element of a list that is followed by a list with
+    the end mark: text that goes on after the message, even if it closes the
+    lists itself, gives lists of other sizes or none with the mark.
+    """
+    end = '],[{"metadata":{"utctime":"' + _MARK + '"}}]]}'
+    lists = F.col(f"_json.{_MARK}")
+    whole = (F.size(lists) == 2) & (F.size(F.get(lists, F.lit(0))) == 1)
+    ended = F.get(F.get(lists, F.lit(1)), F.lit(0))["metadata"]["utctime"] == _MARK
+    message = F.when(whole & ended, F.get(F.get(lists, F.lit(0)), F.lit(0)))
+    enclosed = F.concat(F.lit('{"' + _MARK + '":[['), F.col("value"), F.lit(end))
+    return raw.withColumn("_json", F.from_json(enclosed, enclosed_message(_MARK), _JSON_OPTIONS)).withColumn(
+        "_parsed", F.struct(message.alias("message"), F.col(f"_json.{CORRUPT_COLUMN}").alias(CORRUPT_COLUMN))
+    )
 
 
 def _unreadable(parsed: Column) -> Column:
     """Why a payload has nothing to read, as the start of a ``when`` chain."""
     m, text = parsed["message"], parsed[CORRUPT_COLUMN]
     # a member of another type than declared reads as null; the parser then keeps the text
-    no_value = m["value"].isNull() & F.get_json_object(text, "$.message.value").isNull()
-    return F.when(m.isNull() | parsed["end"].isNull(), F.lit(REASON_UNPARSEABLE)).when(no_value, F.lit(REASON_NO_VALUE))
+    no_value = m["value"].isNull() & F.get_json_object(text, f"$.{_MARK}[0][0].value").isNull()
+    return F.when(m.isNull(), F.lit(REASON_UNPARSEABLE)).when(no_value, F.lit(REASON_NO_VALUE))
 
 
 def rejection_reason(parsed: Column, event_time: bool = True) -> Column:

@@ -32,8 +32,8 @@ _TEXT = T.StringType()
 # Parsing schema for message text. Leaves are read as text, so that quoted,
 # fractional or non-numeric numbers never spoil the record; the text is
 # converted leniently afterwards. ``ms`` keeps its JSON type, as only an integer
-# is an event time. The message is a member of an enclosing object whose ``end``
-# comes after it and is missing if the message is not one complete JSON value.
+# is an event time. The message stands alone in the first of two lists; the second one marks
+# the end (see ``operators.messages``).
 POOL_TEXT = T.StructType([T.StructField(n, _TEXT) for n in POOL_FIELDS])
 METADATA_TEXT = T.StructType([T.StructField(n, T.VariantType() if n == "ms" else _TEXT) for n in METADATA_FIELDS])
 MESSAGE_TEXT = T.StructType(
@@ -43,13 +43,13 @@ MESSAGE_TEXT = T.StructType(
         T.StructField("metadata", METADATA_TEXT),
     ]
 )
-ENCLOSED_MESSAGE = T.StructType(
-    [
-        T.StructField("message", MESSAGE_TEXT),
-        T.StructField("end", T.IntegerType()),
-        T.StructField(CORRUPT_COLUMN, _TEXT),
-    ]
-)
+
+
+def enclosed_message(name: str) -> T.StructType:
+    """An object whose member ``name`` holds the two lists, with the text of payloads that do not fit."""
+    lists = T.StructField(name, T.ArrayType(T.ArrayType(MESSAGE_TEXT)))
+    return T.StructType([lists, T.StructField(CORRUPT_COLUMN, _TEXT)])
+
 
 # Typed message, as landed in a table.
 POOL = T.StructType(

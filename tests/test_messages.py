@@ -99,6 +99,39 @@ def test_only_whole_objects_with_integer_times_are_accepted(spark):
     assert [(r.kafka_offset, r.key) for r in messages.readings(raw).collect()] == [(3, "a")]
 
 
+def test_text_that_is_not_json_is_rejected(spark):
+    good = H('{"name":"a","utilization":1}')
+    lists = good.replace('"metadata"', '"seen":[[1],"x",{"b":[]}],"more":[],"metadata"')
+    raw = topic_rows(
+        spark,
+        [
+            good.replace('"', "'"),
+            good + ',"x":1',
+            good + "," + good,
+            good + '],"x":[1',
+            good + ']],"lists":[[' + good,
+            good + "],[]] and more",
+            good.replace(":1}", ":NaN}"),
+            good.replace('"value"', "value"),
+            good.replace(":1}", ":01}"),
+            "/* note */" + good,
+            "[" + good + "]",
+            lists,
+        ],
+    )
+    assert {r.kafka_offset: r.reason for r in messages.rejects(raw).collect()} == dict.fromkeys(range(11), "unparseable")
+    assert [r.kafka_offset for r in messages.readings(raw).collect()] == [11]
+
+
+def test_fractions_are_cut_and_never_rounded(spark):
+    texts = {
+        '"38.99999999999999999999"': 38, '"-0.99999999999999999999"': 0, '".99999999999999999999"': 0, '" -7.5 "': -7, '"12."': 12,
+        '"9223372036854775807.9"': 9223372036854775807, "1.5e1": 15, "-3e0": -3,
+    }
+    raw = topic_rows(spark, [H('{"name":"a","utilization":' + text + "}") for text in texts])
+    assert [r.v for r in messages.readings(raw).orderBy("kafka_offset").collect()] == list(texts.values())
+
+
 def test_copies_count_once_and_retries_count_again(spark):
     p = H('{"name":"a","utilization":10}')
     rows = [("t", 0, 1, None, p, None), ("t", 0, 1, None, p, None), ("t", 0, 2, None, p, None)]
