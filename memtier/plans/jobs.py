@@ -22,19 +22,23 @@ from pyspark.sql import functions as F
 from memtier.operators import messages, rollup, tiers
 from memtier.schemas import QUARANTINE, READING
 from memtier.sinks.tier_table import CLOCK, append_points, append_versions, newest_stamp, switch_table, write_new_tier
-from memtier.sources.tables import read_tier, read_written
+from memtier.sources.tables import newest_day, read_tier, read_written
 from memtier.sources.topic import read_topic_stream
 from memtier.streaming import jobs as streaming
 
 UTC = dt.timezone.utc
+FAR = dt.datetime(9999, 12, 31, tzinfo=UTC)
 
 
 def _max_micros(tier: DataFrame) -> int | None:
     return tier.agg(F.max(F.unix_micros("time"))).first()[0]
 
 
-def _written_in_run(spark: SparkSession, path: str, stamp: int) -> DataFrame:
+def _written_in_run(spark: SparkSession, path: str, stamp: int, after: int | None = None) -> DataFrame:
+    """The points that a run wrote, looked for only past ``after`` if the run added none before."""
     tier = read_tier(spark, path)
+    if after is not None:
+        tier = tiers.in_range(tier, rollup.ts_literal(after), rollup.ts_literal(FAR))
     return tiers.current_points(tier.where(F.col("written_at") == F.timestamp_micros(F.lit(stamp)))).drop(
         "written_at"
     )
@@ -43,25 +47,28 @@ def _written_in_run(spark: SparkSession, path: str, stamp: int) -> DataFrame:
 def refresh_rollup(spark: SparkSession, fine_path: str, coarse_path: str, as_of=None) -> DataFrame:
     """Adds every finished 5-minute bucket since the coarse tier's newest point.
 
-    Reads two scalars (the resume point and, by default, the clock), then
-    runs one filtered scan, one aggregate and one append. An empty coarse
+    Reads two scalars (the resume point and, by default, the clock) from the
+    newest day of each tier, then runs one filtered scan, one aggregate and one
+    append. New points have no earlier versions, so stamps of older days do not
+    matter. An empty coarse
     tier is bootstrapped from all history. Returns the points this run wrote.
     """
     fine = read_tier(spark, fine_path)
     coarse = read_tier(spark, coarse_path)
-    anchor = _max_micros(coarse)
+    newest = newest_day(coarse)
+    anchor = _max_micros(newest)
     if anchor is None:
         new = rollup.rollup_bootstrap(fine)
     else:
         if as_of is None:
-            latest = _max_micros(fine)
+            latest = _max_micros(newest_day(fine))
             if latest is None:
                 return _written_in_run(spark, coarse_path, -1)
             as_of = latest + 1000
         new = rollup.rollup_catch_up(fine, anchor, as_of)
-    CLOCK.pass_over(newest_stamp(coarse))
+    CLOCK.pass_over(newest_stamp(newest))
     stamp = append_points(new, coarse_path, CLOCK.next())
-    return _written_in_run(spark, coarse_path, stamp)
+    return _written_in_run(spark, coarse_path, stamp, anchor)
 
 
 def repair_rollup(spark: SparkSession, fine_path: str, coarse_path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memtier.functions.clocks import clock_as_utc, clock_as_wall_time, offset_minutes
-from memtier.operators import analytics, charts, devices, extras, landed, messages, quantiles, rollup, stats, tiers
+from memtier.operators import analytics, charts, devices, drift, extras, landed, messages, quantiles, rollup, stats, tiers
 from memtier.schemas import MINUTE_MS, STREAM_TIER_SIZES_MS, SUMMARY_TIER
 from memtier.session import new_run_dir
 from memtier.sinks.tier_table import append_summaries
@@ -382,6 +382,45 @@ def pool_full_forecast(spark: SparkSession, root: str) -> DataFrame:
     return devices.pool_full_forecast(_readings(spark, root, **fields, deduplicate=False))
 
 
+def clock_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's clock error as a line over time; every record is written with its corrected time."""
+    path = new_run_dir(spark, "drift")
+    recs = _accepted(spark, root, ("event_ms", "broker_ts", "sensor_id")).drop("topic")
+    errors = drift.clock_errors(recs)
+    errors.write.parquet(f"{path}/errors")
+    errors = read_written(spark, f"{path}/errors", errors.schema)
+    lines = drift.clock_drift(errors)
+    lines.write.parquet(f"{path}/lines")
+    lines = read_written(spark, f"{path}/lines", lines.schema)
+    drift.corrected_times(errors, lines).write.parquet(f"{path}/corrected")
+    return lines
+
+
+def fleet_outliers(spark: SparkSession, root: str, factor: float = 5) -> DataFrame:
+    """Devices whose utilization of a pool on a day is far from that of the others."""
+    return devices.fleet_outliers(_readings(spark, root, record_fields=("sensor_id",)), factor)
+
+
+def device_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per device: its traffic, late records, silences, memory alerts, leaks and a frozen clock."""
+    recs = _accepted(spark, root, ("event_ms", "sensor_id", "broker_ts"))
+    heard = messages.records(topic(spark, root), ("sensor_id", "broker_ts"), None, event_time=False, deduplicate=False)
+    day_us = 24 * HOUR_MS * 1000
+    late = F.count_if(analytics.lag_ms() > LATE_DELAY_MS).alias("n_late")
+    found = {
+        "n_silences": devices.silences(devices.heard_slots(heard, day_us), day_us),
+        "n_alerts": memory_pressure_alerts(spark, root),
+        "n_leaks": memory_leak_suspects(spark, root),
+        "frozen": frozen_clock_sensors(spark, root),
+    }
+    report = recs.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(
+        F.count("*").alias("n_records"), F.max("broker_ts").alias("last_arrival"), late
+    )
+    for name, rows in found.items():
+        report = report.join(rows.groupBy("sensor_id").agg(F.count("*").alias(name)), "sensor_id", "left")
+    return report.na.fill(0, list(found)).withColumn("clock_frozen", F.col("frozen") > 0).drop("frozen")
+
+
 def chart_points(spark: SparkSession, root: str, n_points: int = 200) -> DataFrame:
     """Each pool's stored 1-minute averages, cut to the points that keep their shape."""
     return charts.chart_points(unpack_metrics(spark, root), n_points)

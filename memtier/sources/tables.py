@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from memtier.schemas import TIER
@@ -40,3 +44,14 @@ def read_tier(spark: SparkSession, path: str, fmt: str = "parquet", **options) -
     else:
         df = spark.read.format(fmt).options(**options).load(path)
     return df.select(*TIER.fieldNames(), *(c for c in df.columns if c == "day"))
+
+
+def newest_day(tier: DataFrame) -> DataFrame:
+    """The rows of the last day of a tier stored by day, found by the names of its folders.
+
+    A tier stored in another way is returned whole.
+    """
+    if "day" not in tier.columns:
+        return tier
+    days = {found[1] for file in tier.inputFiles() if (found := re.search(r"/day=(\d{4}-\d{2}-\d{2})/", file))}
+    return tier.where(F.col("day") == dt.date.fromisoformat(max(days))) if days else tier

@@ -241,6 +241,56 @@ def test_pool_full_forecast(spark, root, read):
         assert day == expected[series][0] and forecast == pytest.approx(expected[series][1])
 
 
+def test_clock_drift(spark, root):
+    recs = accepted(records(queries.topic(spark, root), ("event_ms", "broker_ts", "sensor_id"), None))
+    rows = defaultdict(list)
+    for sensor, ms, us in recs.where("sensor_id is not null").select("sensor_id", "event_ms", F.unix_micros("broker_ts")).collect():
+        rows[sensor].append((us, ms))
+    found = {r[0]: r[1:] for r in micros(queries.clock_drift(spark, root))}
+    assert found.keys() == {sensor for sensor, seen in rows.items() if len({us for us, _ in seen}) > 1}
+    for sensor, (first, drift, error) in found.items():
+        us, ms = np.array(rows[sensor]).T
+        assert first == us.min()
+        x, e = (us - first) / 86_400e6, (ms * 1000 - us) / 1000
+        i, j = np.triu_indices(len(x), 1)
+        slopes = ((e[j] - e[i]) / np.where(x[j] == x[i], np.nan, x[j] - x[i]))[x[i] != x[j]]
+        for values, result in ((slopes, drift), (e - drift * x, error)):
+            near = 1e-6 * max(1, abs(result))
+            assert min((values <= result + near).mean(), (values >= result - near).mean()) >= 0.49
+
+
+def test_fleet_outliers(spark, root, read):
+    levels = defaultdict(lambda: defaultdict(list))
+    for sensor, key, v, ts, *_ in read:
+        if sensor is not None:
+            levels[ts // (24 * HOUR), key][sensor].append(v)
+    expected = []
+    for group, by_sensor in levels.items():
+        usual = {sensor: float(median(v)) for sensor, v in by_sensor.items()}
+        centre = median(usual.values())
+        spread = median(abs(level - centre) for level in usual.values())
+        expected += [(*group, s, level, centre, spread) for s, level in usual.items() if abs(level - centre) > 2 * spread]
+    assert expected and sorted(micros(queries.fleet_outliers(spark, root, 2))) == sorted(expected)
+
+
+def test_health_report_sums_up_the_single_queries(spark, root):
+    report = {r.sensor_id: r for r in queries.device_health_report(spark, root).collect()}
+    activity = {r.sensor_id: (r.n_records, r.last_arrival) for r in queries.sensor_activity(spark, root).collect()}
+    assert {s: (r.n_records, r.last_arrival) for s, r in report.items()} == activity
+    recs = accepted(records(queries.topic(spark, root), ("sensor_id",), None))
+    late = queries.late_records(spark, root).join(recs, ["kafka_partition", "kafka_offset"])
+    singles = {
+        "n_late": late,
+        "n_silences": streams.silent_device_alerts(spark, root),
+        "n_alerts": queries.memory_pressure_alerts(spark, root),
+        "n_leaks": queries.memory_leak_suspects(spark, root),
+        "clock_frozen": queries.frozen_clock_sensors(spark, root),
+    }
+    for name, rows in singles.items():
+        counts = {r[0]: r[1] for r in rows.where("sensor_id is not null").groupBy("sensor_id").count().collect()}
+        assert {s: int(r[name]) for s, r in report.items() if r[name]} == {s: n if name[0] == "n" else 1 for s, n in counts.items() if s in report}
+
+
 def test_charts_keep_the_largest_triangles(spark, data_dir):
     chance = random.Random(4)
     for n, n_points, top in ((3, 3, 9), (50, 7, 9), (50, 50, 9), (101, 10, 1 << 62), (64, 3, 2)):

@@ -1,6 +1,7 @@
 """Jobs on new, empty and replayed input."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 
@@ -12,6 +13,7 @@ from memtier.operators import messages, tiers
 from memtier.plans import jobs, streams
 from memtier.schemas import QUARANTINE, READING, TIER, TOPIC_RECORD
 from memtier.session import new_run_dir
+from memtier.sinks.jdbc import not_stored
 from memtier.sinks.tier_table import append_points
 from memtier.sources.tables import read_tier
 from memtier.sources.topic import read_topic_stream
@@ -188,3 +190,28 @@ def test_a_day_is_written_to_few_files(spark, run):
     )
     append_points(points, f"{run}/tier")
     assert len(read_tier(spark, f"{run}/tier").inputFiles()) == 1
+
+
+def test_refresh_reads_only_the_newest_days(spark):
+    day = lambda d, minute=0: dt.datetime(2026, 3, d, 0, minute, tzinfo=dt.timezone.utc)
+    run = new_run_dir(spark, "newest-days")
+    append_points(spark.createDataFrame([("a", day(d, 5), 1, 3, 2) for d in (2, 3)], POINT), f"{run}/coarse")
+    append_points(spark.createDataFrame([("a", day(d, m), d, d + m, d) for d in (2, 3) for m in range(1, 30)], POINT), f"{run}/fine")
+    for tier in ("coarse", "fine"):
+        for file in glob.glob(f"{run}/{tier}/day=2026-03-02/*.parquet"):
+            with open(file, "wb") as old:  # a file that no run can read
+                old.write(b"unreadable")
+            os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+    added = jobs.refresh_rollup(spark, f"{run}/fine", f"{run}/coarse")
+    assert sorted(r.max_value for r in added.collect()) == [13, 18, 23, 28]
+    assert jobs.refresh_rollup(spark, f"{run}/fine", f"{run}/coarse").count() == 0
+
+
+def test_exported_windows_are_not_exported_again(spark):
+    schema = "processed_at timestamp, key_name string, minimum_val int"
+    time = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    windows = spark.createDataFrame([(time, "a", 1), (time, "b", 2), (time + dt.timedelta(minutes=1), "a", 3)], schema)
+    first = not_stored(windows, windows.where("false"))
+    assert first.count() == 3
+    assert [r.minimum_val for r in not_stored(windows, windows.where("minimum_val < 3")).collect()] == [3]
+    assert not_stored(windows, first).count() == 0
