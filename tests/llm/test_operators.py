@@ -207,6 +207,19 @@ def test_contained_items_match_all_pairs(spark):
     assert decontamination.without_benchmark(table(spark, texts), nameless).count() == clean.count()
 
 
+def test_short_items_are_found_inside_long_texts(spark):
+    items = ["capital of burkina faso", "river", "Stone cloud!", "maple amber violet", "nowhere", "river"]
+    texts = [sentence(i, 400) for i in range(40)] + ["The capital, of BURKINA Faso is", "capital of burkina", "river", None]
+    plain = lambda text: f" {' '.join(re.sub('[^a-z ]', ' ', (text or '').lower()).split())} "
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if plain(item) in plain(t)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contained_items(table(spark, texts), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(expected)
+    # of the unrelated texts, the filter drops only those that hold three words of an item in a row
+    kept = {r.doc_id for r in decontamination.without_benchmark(table(spark, texts), benchmark).collect()}
+    assert kept == set(range(44)) - {42} - {d for d, i in expected if i in (0, 3)}
+
+
 def test_byte_model_is_a_distribution_and_learns(spark):
     texts = [sentence(i) for i in range(80)]
     gathered = ppm._Gathered(3)
