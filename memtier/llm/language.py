@@ -11,7 +11,6 @@ bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Bytes that are read as one word; longer ones are cut.
 WORD_BYTES = 24
-_LETTER = re.compile(r"[^\W\d_]")
 _CACHED_WORDS = 1_000_000
 
 
@@ -155,7 +153,7 @@ class DocumentScorer:
         """(language, probability) of each text; UNKNOWN and 0 if it is null or has no letter."""
         if not self._model.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
-        documents = [segments(t) if t and _LETTER.search(t) else [] for t in texts]
+        documents = [segments(t) if t and any(map(str.isalpha, t)) else [] for t in texts]
         if len(self._places) > _CACHED_WORDS:
             self._places, self._scores = {}, self._scores[:0]
         fresh = list(set().union(*documents).difference(self._places))

@@ -304,7 +304,7 @@ def test_language_and_toxicity_on_held_out_texts(spark):
         texts.append(" ".join(words))
         langs.append("en" if i % 2 else "de")
         toxic.append(int(i % 3 == 0))
-    texts += ["you blockhaed dunderhea", 'he said "blockhead" once', "12 34"]
+    texts += ["you blockhaed dunderhea", 'he said "blockhead" once', "12 34 ½ ² Ⅷ"]
     docs = table(spark, texts, langs + ["en"] * 3)
     learns = F.col("doc_id") % 4 != 1
     found = {r.doc_id: r for r in language.identify_languages(docs, learns).collect()}
