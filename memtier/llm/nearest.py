@@ -99,9 +99,11 @@ def nearest_neighbours(
     """
     given = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks"))
     usable = given.where(F.col("vec_id").isNotNull() & _usable(F.col("vector"))).distinct()
-    rows = stage(usable.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    rows = stage(usable, "vectors")
     blocks = max(1, ceil(rows.count() / block_rows))
-    stored = rows.select("vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"))
+    # blocks and their order depend on the rows alone, as the radius found for one query is where the next one starts
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias("block")
+    stored = rows.select("vec_id", "vector", block, F.lit(0).alias("asks"))
     asked = rows.where("asks").select(
         "vec_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(1)
     )
@@ -136,7 +138,7 @@ def nearest_neighbours(
         stored.union(asked)
         .withColumn("size", F.size("vector").cast("long"))
         .repartition("size", "block")
-        .sortWithinPartitions("size", "block", "asks")
+        .sortWithinPartitions("size", "block", "asks", "vec_id", "vector")
         .mapInArrow(search, "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")

@@ -207,6 +207,18 @@ def test_contained_items_match_all_pairs(spark):
     assert decontamination.without_benchmark(table(spark, texts), nameless).count() == clean.count()
 
 
+def test_neighbours_do_not_depend_on_the_order_of_rows(spark):
+    chance = np.random.default_rng(6)
+    rows = [(i, chance.normal(size=16).tolist()) for i in range(3000)]
+    results = []
+    for order in (rows, rows[::-1]):
+        vectors = spark.createDataFrame(order, "vec_id long, embedding array<double>").repartition(len(results) + 2)
+        found = nearest.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5, lines=8, block_rows=1000)
+        results.append(sorted(map(tuple, found.collect())))
+    assert len(results[0]) == 300 and results[0] == results[1]
+    assert nearest.nearest_neighbours(vectors.where("false"), F.col("vec_id") % 50 == 0).count() == 0
+
+
 def test_short_items_are_found_inside_long_texts(spark):
     items = ["capital of burkina faso", "river", "Stone cloud!", "maple amber violet", "nowhere", "river"]
     texts = [sentence(i, 400) for i in range(40)] + ["The capital, of BURKINA Faso is", "capital of burkina", "river", None]
