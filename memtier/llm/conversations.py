@@ -29,14 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
-EDITS = "DIKR"
 NEVER = 1 << 60
 STATES = range(4)
 # The state that a turn of each role leads to, from the states in which it may come.
 AFTER = {"s": {0: 1}, "u": {0: 2, 1: 2, 3: 2}, "a": {2: 3}}
 FITTING = {q: role for role in "ua" for q in AFTER[role]}
 NAMES = {"u": "user", "a": "assistant"}
-FAULTS = ("blank", "duplicate", "truncated")
 
 Vector = tuple[int, ...]
 Matrix = tuple[Vector, ...]
