@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from memtier.functions.numbers import exact_sum, truncating_div
 from memtier.functions.timecols import MICROS_PER_DAY, bucket_end_after
-from memtier.operators.tiers import current_points, in_range
+from memtier.operators.tiers import current_points, current_versions, in_range
 from memtier.schemas import ROLLUP_BUCKET_MS
 
 BUCKET_US = ROLLUP_BUCKET_MS * 1000
@@ -127,6 +127,42 @@ def rollup_repair(fine: DataFrame, coarse: DataFrame, first, last, size_ms: int
     return _finish(due.withColumn("n", F.when(F.col("lacks"), failure).otherwise(F.col("n"))), ("key", "time"))
 
 
+def settled_buckets(
+    fine: DataFrame, coarse: DataFrame, first, last, cutoff, size_ms: int = ROLLUP_BUCKET_MS
+) -> DataFrame:
+    """Buckets (key, time) up to ``cutoff`` that a coarse tier holds for good.
+
+    Its current point there has every statistic and was written no earlier
+    than the last write to the bucket's 1-minute points. ``first`` and
+    ``last`` are the least and greatest time of the coarse tier.
+    """
+    size_us = size_ms * 1000
+    first_us = to_micros(first)
+    end = min(to_micros(last), to_micros(cutoff))
+    lo, hi = ts_literal(first_us), ts_literal(first_us + max(end - first_us, 0) // size_us * size_us)
+    written = (
+        in_range(fine, lo, hi)
+        .withColumn("time", bucket_end_after(F.col("time"), F.lit(first_us), size_us))
+        .groupBy("key", "time")
+        .agg(F.max("written_at").alias("last_write"))
+    )
+    rolled = current_points(in_range(coarse, lo, hi), strict=False).dropna(
+        subset=["min_value", "max_value", "avg_value"]
+    )
+    return rolled.join(written, ["key", "time"]).where("last_write <= written_at").select("key", "time")
+
+
+def without_buckets(fine: DataFrame, buckets: DataFrame, first, size_ms: int = ROLLUP_BUCKET_MS) -> DataFrame:
+    """The current 1-minute points outside ``buckets``, as stored.
+
+    Buckets lie on the grid through ``first``; points up to it are in none.
+    """
+    end = bucket_end_after(F.col("time"), F.lit(to_micros(first)), size_ms * 1000)
+    points = current_versions(fine)
+    gone = buckets.select(F.col("key").alias("bucket_key"), F.col("time").alias("bucket_end"))
+    return points.join(gone, (F.col("key") == F.col("bucket_key")) & (end == F.col("bucket_end")), "left_anti")
+
+
 def rollup_daily_runs(
     fine: DataFrame,
     anchor,

@@ -8,7 +8,13 @@ Run from the command line::
     python -m memtier.plans.jobs repair --fine PATH --coarse PATH
     python -m memtier.plans.jobs rebuild --fine PATH --target PATH [--anchor ISO] [--table NAME]
     python -m memtier.plans.jobs compact --source PATH --dest PATH [--table NAME]
+    python -m memtier.plans.jobs retain --fine PATH --coarse PATH --dest PATH --cutoff ISO [--table NAME]
+    python -m memtier.plans.jobs export --fine PATH --url JDBC_URL [--table NAME] [--rejects PATH]
+        [--after ISO] [--until ISO]
     python -m memtier.plans.jobs replay --quarantine PATH --readings PATH --remaining PATH
+
+The tiers of ``stream``, ``refresh``, ``repair`` and ``export`` can stand in a
+table of any Spark connector: give ``format=NAME,OPTION=VALUE,...`` for the path.
 """
 
 from __future__ import annotations
@@ -21,8 +27,17 @@ from pyspark.sql import functions as F
 
 from memtier.operators import messages, rollup, tiers
 from memtier.schemas import QUARANTINE, READING
-from memtier.sinks.tier_table import CLOCK, append_points, append_versions, newest_stamp, switch_table, write_new_tier
-from memtier.sources.tables import newest_day, read_tier, read_written
+from memtier.sinks import jdbc
+from memtier.sinks.tier_table import (
+    CLOCK,
+    append_points,
+    append_versions,
+    newest_stamp,
+    switch_table,
+    write_new_tier,
+    write_versions,
+)
+from memtier.sources.tables import ConnectorTable, newest_day, read_tier, read_written
 from memtier.sources.topic import read_topic_stream
 from memtier.streaming import jobs as streaming
 
@@ -180,6 +195,56 @@ def compact_tier(spark: SparkSession, source_path: str, dest_path: str, table: s
     return compacted
 
 
+def retain_tier(
+    spark: SparkSession, fine_path: str, coarse_path: str, dest_path: str, cutoff, table: str | None = None
+) -> DataFrame:
+    """Writes the 1-minute tier to a new ``dest_path`` without points that the 5-minute tier has settled.
+
+    A point goes if its 5-minute bucket ends by ``cutoff`` and was rolled up
+    after the last write to it; all others stay, however old. The log is
+    checked for new writes before, with ``table``, readers of that SQL name
+    are switched to it (not to one without points); the old log is left for
+    queries still running. Fails if the log was written to meanwhile or something stands at ``dest_path``.
+    """
+    fine, coarse = read_tier(spark, fine_path), read_tier(spark, coarse_path)
+    first, last = coarse.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
+    before = newest_stamp(fine), fine.count()
+    if first is None:
+        kept = tiers.current_versions(fine)
+    else:
+        kept = rollup.without_buckets(fine, rollup.settled_buckets(fine, coarse, first, last, cutoff), first)
+    write_versions(kept, dest_path)
+    log = read_tier(spark, fine_path)
+    if (newest_stamp(log), log.count()) != before:
+        raise RuntimeError(f"{fine_path} was written to while it was copied; {dest_path} is not in use")
+    written = read_tier(spark, dest_path)
+    if table and not written.isEmpty():
+        switch_table(spark, table, dest_path)
+    return written
+
+
+def export_tier(
+    spark: SparkSession, fine_path, url: str, table: str = "KeyStats", rejects: str | None = None, after=None, until=None
+) -> DataFrame:
+    """Exports the current points with ``after`` < time <= ``until`` to a relational table.
+
+    Points stored there before are skipped, so a rerun adds none. Returns the
+    points looked at.
+    """
+    bounds = rollup.ts_literal(after or 0), rollup.ts_literal(until or FAR)
+    points = tiers.current_points(tiers.in_range(read_tier(spark, fine_path), *bounds))
+    jdbc.export(spark, points, url, table, rejects)
+    return points
+
+
+def _place(text: str) -> str | ConnectorTable:
+    """A path, or a connector's table from ``format=NAME,OPTION=VALUE,...``."""
+    if not text.startswith("format="):
+        return text
+    options = _pairs(text.split(","))
+    return ConnectorTable(options.pop("format"), options)
+
+
 def _parse_time(text: str | None):
     if text is None:
         return None
@@ -206,6 +271,19 @@ def main(argv=None) -> None:
     p = sub.add_parser("repair")
     p.add_argument("--fine", required=True)
     p.add_argument("--coarse", required=True)
+    p = sub.add_parser("retain")
+    p.add_argument("--fine", required=True)
+    p.add_argument("--coarse", required=True)
+    p.add_argument("--dest", required=True)
+    p.add_argument("--cutoff", required=True)
+    p.add_argument("--table")
+    p = sub.add_parser("export")
+    p.add_argument("--fine", required=True)
+    p.add_argument("--url", required=True)
+    p.add_argument("--table", default="KeyStats")
+    p.add_argument("--rejects")
+    p.add_argument("--after")
+    p.add_argument("--until")
     p = sub.add_parser("replay")
     p.add_argument("--quarantine", required=True)
     p.add_argument("--readings", required=True)
@@ -227,7 +305,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"memtier-{args.job}").getOrCreate()
     if args.job == "stream":
-        tier_paths = {int(size): path for size, path in _pairs(args.tier).items()}
+        tier_paths = {int(size): _place(path) for size, path in _pairs(args.tier).items()}
         kafka = _pairs(args.kafka) or None
         run_stream(spark, tier_paths, args.checkpoint, args.topic, kafka, args.quarantine, args.every, args.watermark)
         return
@@ -235,9 +313,14 @@ def main(argv=None) -> None:
         replay_quarantine(spark, args.quarantine, args.readings, args.remaining)
         return
     if args.job == "refresh":
-        out = refresh_rollup(spark, args.fine, args.coarse, _parse_time(args.as_of))
+        out = refresh_rollup(spark, _place(args.fine), _place(args.coarse), _parse_time(args.as_of))
     elif args.job == "repair":
-        out = repair_rollup(spark, args.fine, args.coarse)
+        out = repair_rollup(spark, _place(args.fine), _place(args.coarse))
+    elif args.job == "retain":
+        out = retain_tier(spark, args.fine, args.coarse, args.dest, _parse_time(args.cutoff), args.table)
+    elif args.job == "export":
+        after, until = _parse_time(args.after), _parse_time(args.until)
+        out = export_tier(spark, _place(args.fine), args.url, args.table, args.rejects, after, until)
     elif args.job == "rebuild":
         anchor, as_of = _parse_time(args.anchor), _parse_time(args.as_of)
         out = rebuild_rollup(spark, args.fine, args.target, anchor, as_of, args.table)

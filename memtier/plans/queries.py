@@ -25,6 +25,7 @@ UTC = dt.timezone.utc
 # Settings used by the example plans below.
 RANGE_LO = dt.datetime(2026, 3, 10, 0, 0, tzinfo=UTC)
 RANGE_HI = dt.datetime(2026, 3, 10, 6, 0, tzinfo=UTC)
+RETENTION_CUTOFF = dt.datetime(2026, 3, 10, tzinfo=UTC)
 CATCH_UP_ANCHOR = dt.datetime(2026, 3, 13, 0, 17, tzinfo=UTC)
 CATCH_UP_AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0, 1000, tzinfo=UTC)
 REBUILD_ANCHOR = dt.datetime(2026, 3, 1, 0, 0, tzinfo=UTC)

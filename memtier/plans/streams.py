@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from memtier.functions.timecols import MICROS_PER_HOUR
 from memtier.operators import devices, landed, messages, tiers
 from memtier.plans import jobs
-from memtier.plans.queries import REBUILD_ANCHOR, pool_stats_1min, snapshots, topic
-from memtier.schemas import READING, STREAM_TIER_SIZES_MS, TOPIC_RECORD
+from memtier.plans.queries import REBUILD_ANCHOR, RETENTION_CUTOFF, pool_stats_1min, snapshots, topic
+from memtier.schemas import READING, STREAM_TIER_SIZES_MS, TIER, TOPIC_RECORD
 from memtier.session import new_run_dir
 from memtier.sinks import jdbc, topic as topic_sink
 from memtier.sources.tables import read_tier, read_written, table_path
@@ -143,6 +143,13 @@ def rollup_rebuild(spark: SparkSession, root: str, anchor=REBUILD_ANCHOR, as_of=
     return jobs.rebuild_rollup(spark, table_path(root, "metrics_1min"), f"{run}/tier_5min", anchor, as_of)
 
 
+def tier_retention(spark: SparkSession, root: str, cutoff=RETENTION_CUTOFF) -> DataFrame:
+    """The 1-minute tier without old points that the 5-minute tier safely holds."""
+    run = new_run_dir(spark, "retention")
+    fine, coarse = table_path(root, "metrics_1min"), table_path(root, "metrics_5min")
+    return jobs.retain_tier(spark, fine, coarse, f"{run}/tier_1min", cutoff).select(*TIER.fieldNames())
+
+
 def silent_device_alerts(spark: SparkSession, root: str, max_silence_hours: int = 24) -> DataFrame:
     """Devices that sent nothing for longer than allowed, one alert for each silence."""
     run = new_run_dir(spark, "silences")

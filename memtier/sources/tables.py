@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,14 @@ from pyspark.sql.types import StructType
 from memtier.schemas import TIER
 
 
+@dataclass(frozen=True)
+class ConnectorTable:
+    """A table behind a Spark connector, named by the connector's own options."""
+
+    format: str
+    options: dict[str, str]
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -32,14 +41,25 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str, fmt:
         return spark.createDataFrame([], schema)
 
 
-def read_tier(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def _read_connector(spark: SparkSession, table: ConnectorTable) -> DataFrame:
+    try:
+        return spark.read.format(table.format).options(**table.options).load()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], TIER)
+
+
+def read_tier(spark: SparkSession, path: str | ConnectorTable, fmt: str = "parquet", **options) -> DataFrame:
     """A stored tier in its declared form: key, time, agg_values, written_at.
 
     A tier partitioned by ``day`` keeps that column, so that range reads skip
     the other days. A Parquet tier that does not exist yet is empty. Any
     format with a Spark connector works (a Cassandra table, for example).
     """
-    if fmt == "parquet":
+    if isinstance(path, ConnectorTable):
+        df = _read_connector(spark, path)
+    elif fmt == "parquet":
         df = read_written(spark, path, TIER, **options)
     else:
         df = spark.read.format(fmt).options(**options).load(path)

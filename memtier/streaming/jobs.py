@@ -26,7 +26,7 @@ from memtier.functions.timecols import utc_day, window_end
 from memtier.operators import devices, messages, stats
 from memtier.sinks import text as text_sink
 from memtier.sinks.tier_table import CLOCK, append_points, newest_stamp
-from memtier.sources.tables import read_tier, read_written
+from memtier.sources.tables import ConnectorTable, read_tier, read_written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,7 +64,7 @@ def tier_stats(
 
 def start_tier_stream(
     source: DataFrame,
-    tier_paths: Mapping[int, str],
+    tier_paths: Mapping[int, str | ConnectorTable],
     checkpoint: str,
     trigger: Mapping | None = None,
     watermark_delay: str | None = None,

@@ -15,7 +15,7 @@ from memtier.schemas import QUARANTINE, READING, TIER, TOPIC_RECORD
 from memtier.session import new_run_dir
 from memtier.sinks.jdbc import not_stored
 from memtier.sinks.tier_table import append_points
-from memtier.sources.tables import read_tier
+from memtier.sources.tables import ConnectorTable, read_tier
 from memtier.sources.topic import read_topic_stream
 from memtier.streaming import jobs as sj
 
@@ -215,3 +215,72 @@ def test_exported_windows_are_not_exported_again(spark):
     assert first.count() == 3
     assert [r.minimum_val for r in not_stored(windows, windows.where("minimum_val < 3")).collect()] == [3]
     assert not_stored(windows, first).count() == 0
+
+
+def settled_by_hand(fine, coarse, cutoff):
+    """The 1-minute points that stay, found one by one."""
+    def current(rows):
+        newest = {}
+        for r in sorted(rows, key=lambda r: r["written_at"]):
+            newest[r["key"], r["time"]] = (dict(r["agg_values"] or ()), r["written_at"], r["agg_values"])
+        return newest
+
+    points, rolled = current(fine), current(coarse)
+    if not rolled:
+        return points
+    first, last, size = min(t for _, t in rolled), max(t for _, t in rolled), dt.timedelta(minutes=5)
+    buckets = {}
+    for key, time in points:
+        if time > first:
+            buckets.setdefault((key, first + -(-(time - first) // size) * size), []).append((key, time))
+    for bucket, members in buckets.items():
+        stats, rolled_at, _ = rolled.get(bucket, ({}, None, None))
+        complete = all(stats.get(s) is not None for s in ("min", "max", "avg"))
+        if bucket[1] <= min(last, cutoff) and complete and all(points[m][1] <= rolled_at for m in members):
+            for m in members:
+                del points[m]
+    return points
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_retention_removes_only_points_of_settled_buckets(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    fine, coarse = (pq.read_table(f"{root}/metrics_{n}min.parquet").to_pylist() for n in (1, 5))
+    utc = lambda t: t.replace(tzinfo=dt.timezone.utc)
+    for row in fine + coarse:
+        row["time"], row["written_at"] = utc(row["time"]), utc(row["written_at"])
+    expected = settled_by_hand(fine, coarse, dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    kept = streams.tier_retention(spark, root).collect()
+    assert len(kept) == len(expected) < len({(r["key"], r["time"]) for r in fine})
+    for r in kept:
+        stats, written_at, stored = expected[r.key, utc(r.time)]
+        assert (r.agg_values, utc(r.written_at)) == (None if stored is None else stats, written_at)
+
+
+def test_retention_is_done_after_one_run(spark, run):
+    def write(tier, *rows):
+        append_points(spark.createDataFrame([(k, minute(m), v, v, v) for k, m, v in rows], POINT), f"{run}/{tier}")
+
+    def keep(fine, coarse, dest):
+        return {(r.key, r.time.minute) for r in jobs.retain_tier(spark, f"{run}/{fine}", f"{run}/{coarse}", f"{run}/{dest}", minute(10), "tier_kept").collect()}
+
+    write("fine", ("a", 0, 1), ("a", 1, 1), ("a", 5, 1), ("a", 6, 1), ("a", 11, 1), ("b", 2, 1), ("c", 3, 1))
+    write("coarse", ("a", 0, 1), ("a", 5, 1), ("a", 10, 1), ("a", 15, 1), ("c", 5, None))
+    write("fine", ("a", 7, 1))
+    left = {("a", 0), ("a", 6), ("a", 7), ("a", 11), ("b", 2), ("c", 3)}
+    assert keep("fine", "coarse", "once") == left == keep("once", "coarse", "twice")
+    assert spark.table("tier_kept").count() == len(left)
+    assert len(keep("fine", "nothing", "all")) == 8
+    assert keep("nothing", "coarse", "empty") == set()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        keep("fine", "coarse", "once")
+
+
+def test_tiers_stand_in_tables_of_a_connector(spark, run):
+    fine, coarse = (ConnectorTable("parquet", {"path": f"{run}/{name}"}) for name in ("fine", "coarse"))
+    assert jobs._place(f"format=parquet,path={run}/fine") == fine and jobs._place("s3a://b/x=1") == "s3a://b/x=1"
+    stream = in_batches(spark, run, [[record(i, [("a", i)], i * 60_000)] for i in range(3)])
+    sj.start_tier_stream(stream, {60000: fine}, f"{run}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{run}/fine").columns == TIER.fieldNames()
+    assert [(r.min_value, r.max_value) for r in jobs.refresh_rollup(spark, fine, coarse).collect()] == [(0, 2)]
+    assert jobs.repair_rollup(spark, fine, coarse).count() == 0
