@@ -12,7 +12,7 @@ groups. What reaches the Spark driver is bounded by the number of shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memtier.llm.staging import stage
@@ -121,6 +121,21 @@ def pack_evenly(sizes: list[int], bins: int, steps: int = 14) -> list[int]:
     return [*range(alone), *(alone + b for b in placed)]
 
 
+def _measured(docs: DataFrame, *kept: Column | str) -> DataFrame:
+    """What packing needs to know of every row, beside the columns kept, in a table of its own."""
+    text = F.coalesce("text", F.lit(""))
+    return stage(
+        docs.select(
+            *kept,
+            (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_group"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "sharding",
+    )
+
+
 def shard_by_bytes(docs: DataFrame, shards: int = 40, grain: int = 250) -> DataFrame:
     """Puts every document into one of ``shards`` shards of nearly equal bytes.
 
@@ -135,17 +150,34 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, grain: int = 250) -> DataF
     empty table gives no rows. ``grain`` is the number of the smallest singly
     placed groups that fill a shard.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = stage(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.xxhash64(text).alias("text_group"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "sharding",
-    )
+    placed = _placed(_measured(docs, "doc_id"), shards, grain)
+    numbered = _with_slots(placed.withColumn("task", F.shiftright("row", 33)))
+    return numbered.select("doc_id", "size", "text_crc32", "shard", "slot")
+
+
+def sharded_documents(docs: DataFrame, shards: int = 40, grain: int = 250, seed: int = 42) -> DataFrame:
+    """The documents themselves with their shards, in a seeded random order within each.
+
+    Keeps all columns and adds size, text_crc32, shard and slot, as
+    ``shard_by_bytes`` defines them; columns that had these names give way.
+    Repetitions of a document share a shard but lie scattered over it.
+    """
+    taken = ("size", "text_crc32", "shard", "slot")
+    placed = _placed(_measured(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")), shards, grain)
+    # each shard is ordered in 1024 ranges of the hash, so no task sees a whole shard
+    drawn = placed.withColumn("row", F.xxhash64("row", F.lit(seed)))
+    numbered = _with_slots(drawn.withColumn("task", F.shiftright("row", 54)))
+    return numbered.select(*(F.col(f"document.`{c}`") for c in docs.columns if c.lower() not in taken), *taken)
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Writes one folder for each shard; its files, by name, hold the documents in order of slot."""
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
+
+
+def _placed(rows: DataFrame, shards: int, grain: int) -> DataFrame:
+    """Adds ``shard`` to measured rows."""
     bundles = shards * grain
     groups = rows.groupBy("text_group").agg(F.sum("size").alias("size"))
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -163,30 +195,28 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, grain: int = 250) -> DataF
     items.sort(key=lambda r: (-r["size"], r["bundle"] is None, r["bundle"] or r["single"] or 0))
     places = list(zip(items, pack_evenly([r["size"] for r in items], shards), strict=True))
 
-    session = docs.sparkSession
+    session = rows.sparkSession
     alone = session.createDataFrame(
         [(r["single"], s) for r, s in places if r["bundle"] is None], "text_group long, single_shard int"
     )
     bundled = session.createDataFrame(
         [(r["bundle"], s) for r, s in places if r["bundle"] is not None], "bundle long, bundle_shard int"
     )
-    placed = (
+    return (
         rows.withColumn("bundle", F.pmod("text_group", F.lit(bundles)))
         .join(F.broadcast(alone), "text_group", "left")
         .join(F.broadcast(bundled), "bundle", "left")
-        .select(
-            "doc_id", "size", "text_crc32", F.coalesce("single_shard", "bundle_shard").alias("shard"),
-            "row", F.shiftright("row", 33).alias("task"),
-        )
+        .withColumn("shard", F.coalesce("single_shard", "bundle_shard"))
+        .drop("text_group", "bundle", "single_shard", "bundle_shard")
     )
-    return _with_slots(placed).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:
     """Numbers the rows of each shard from 0.
 
-    The rows that one scan task wrote to a shard are numbered together, after
-    those of earlier tasks, so no task sees a whole shard.
+    The rows that share ``task``, at first that of the scan, are numbered
+    together by ``row``, after those of lower tasks, so no task sees a whole
+    shard.
     """
     earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

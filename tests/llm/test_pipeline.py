@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from memtier.llm import simhash
+from memtier.llm import packing, simhash
 from memtier.llm.staging import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, shard string, item string, bits string, `a.b` int"
@@ -47,8 +47,21 @@ def test_each_stage_drops_what_it_names_and_keeps_all_columns(spark, folder):
         docs = kept
     mixed = stage(corpus_pipeline.mix(spark, docs, root), "test")
     assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} <= left
-    shards = corpus_pipeline.shard(spark, mixed, root).collect()
-    assert sorted(r.doc_id for r in shards) == sorted(r.doc_id for r in mixed.collect())
+    sharded = stage(corpus_pipeline.shard(spark, mixed, root), "test")
+    packing.write_shards(sharded, f"{root}/shards")
+    written = spark.read.parquet(f"{root}/shards")
+    assert sorted((r.doc_id, r.text) for r in written.collect()) == sorted((r.doc_id, r.text) for r in mixed.collect())
+    assert {"lang", "source", "item", "bits", "a.b"} <= set(written.columns)
+
+
+def test_copies_lie_scattered_in_a_shard(spark):
+    docs = spark.range(50).selectExpr("id as doc_id", "'same text' as text", "id as slot", "explode(sequence(1, 4)) as copy")
+    sharded = packing.sharded_documents(docs, shards=3).collect()
+    assert len({r.shard for r in sharded}) == 1
+    in_order = [r.doc_id for r in sorted(sharded, key=lambda r: r.slot)]
+    assert sorted(r.slot for r in sharded) == list(range(200)) and sorted(in_order) == sorted([*range(50)] * 4)
+    assert sum(a == b for a, b in zip(in_order, in_order[1:])) < 20
+    assert packing.sharded_documents(docs.limit(0)).count() == 0
 
 
 def test_no_documents_give_no_shards(spark, folder):
