@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from memtier.llm.decontamination import without_benchmark
 from memtier.llm.language import with_language
 from memtier.llm.mixing import mixed_documents
-from memtier.llm.packing import shard_by_bytes
+from memtier.llm.packing import sharded_documents
 from memtier.llm.simhash import keep_one_per_group
 from memtier.llm.staging import stage
 from memtier.sources.tables import read_table
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assigns every document of the mix to a shard and a place in it."""
-    return shard_by_bytes(docs, shards=40)
+    """Gives every document of the mix a shard and a place in it, copies scattered."""
+    return sharded_documents(docs, shards=40)
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shards of the prepared corpus of a folder's documents."""
+    """The documents of the prepared corpus, with the shard and slot of each."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), f"corpus-{name}")
