@@ -1,11 +1,12 @@
 """Replacing personal data by surrogates that keep type, format and identity.
 
 E-mail addresses, telephone numbers, network addresses, account numbers and
-names of persons are found by one regular expression. Every distinct entity
+names of persons are found by one regular expression; surnames found once in a
+text are then replaced wherever they stand alone in it. Every distinct entity
 of the corpus gets one surrogate, derived from a secret key, so mentions of
 one person or account stay mentions of one. Digits become digits, letters
 become letters of the same script and case, given names become given names of
-the same gender. A surrogate that two entities share, or that is itself an
+the same gender, and a valid check digit stays valid. A surrogate that two entities share, or that is itself an
 entity of the corpus, is drawn anew until all are distinct; after a few draws
 it gets longer each time, as short entities have few surrogates of their length.
 
@@ -33,11 +34,15 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Madame", "Monsieur",
 _EDGE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+_NOT_VERSION = r"(?<!(?:[Vv]ersion|[Vv]er\.|[Rr]elease) )"
+_GROUP = "[0-9A-Fa-f]{1,4}"
+_ADDRESS_6 = rf"(?=[A-Fa-f:]*\d)(?:{_GROUP}(?::{_GROUP}){{7}}|{_GROUP}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})(?!:)"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,5}|\+\d{1,3}(?:[ .-]?\d{2,5}){2,5}|\d{3}[.-]\d{3}[.-]\d{4}"
-_ACCOUNT = r"\d{4}(?:[ -]\d{4}){3}|\d{13,19}|\d{3}-\d{2}-\d{4}"
+_CARD = r"\d{4}(?:[ -]\d{4}){3}|\d{14,19}|4\d{12}"  # other numbers of 13 digits are mostly times in milliseconds
+_ACCOUNT = rf"{_CARD}|\d{{3}}-\d{{2}}-\d{{4}}"
 _PERSON = rf"(?:(?:{'|'.join(TITLES)})\.?|{'|'.join(n for line in GIVEN_NAMES for n in line)}) \p{{Lu}}[\p{{L}}'-]+"
 #: Every alternative starts at the edge of a word, so the expression fails fast inside one.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}.+])(?:{_ADDRESS}|{_PHONE}|{_ACCOUNT}|{_PERSON}|{_EMAIL}){_END}"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}.+])(?:{_NOT_VERSION}{_ADDRESS}|{_ADDRESS_6}|{_PHONE}|{_ACCOUNT}|{_PERSON}|{_EMAIL}){_END}"
 
 #: Redraws of a surrogate before it may be longer than its entity.
 SAME_LENGTH_DRAWS = 3
@@ -77,6 +82,15 @@ def _reshaped(entity: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), replaced), "")
 
 
+def _checked(entity: Column, surrogate: Column) -> Column:
+    """The surrogate of a card number, with a check digit that is right if the entity's is."""
+    plain = lambda number: F.regexp_replace(number, "[ -]", "")
+    start = surrogate.substr(F.lit(1), F.length(surrogate) - 1)
+    digits = F.array(*(F.lit(str(d)) for d in range(10)))
+    right = F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(plain(start), d)))
+    return F.when(F.call_function("luhn_check", plain(entity)), F.concat(start, right[0])).otherwise(surrogate)
+
+
 def _lengthened(entity: Column, more: Column) -> Column:
     """The entity with the end of its first word, or of its digits, repeated ``more`` times."""
     head = F.when(entity.rlike(r"\p{L}"), F.regexp_extract(entity, r"^[^\p{L}\p{N}]*[\p{L}\p{N}]+", 0)).otherwise(entity)
@@ -87,10 +101,11 @@ def _lengthened(entity: Column, more: Column) -> Column:
 def _draw(entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity at the given attempt."""
     secret = lambda value: F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value), 256)
-    stream = secret(entity)
+    stream, original = secret(entity), entity
     entity = _lengthened(entity, attempt - SAME_LENGTH_DRAWS)
     octet = lambda i: F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10)
     address = F.concat_ws(".", *(octet(i) for i in range(4)))
+    address_6 = F.concat_ws(":", *(F.substring(stream, 4 * i + 1, 4) for i in range(8)))
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
     domain = F.regexp_extract(entity, r"\.[^.@]+$", 0)
     kept_end = lambda end: F.concat(_reshaped(entity.substr(F.lit(1), F.length(entity) - F.length(end)), stream), end)
@@ -98,7 +113,9 @@ def _draw(entity: Column, attempt: Column, key: str) -> Column:
     return (
         F.when(entity.contains("@"), kept_end(domain))
         .when(entity.rlike(rf"^{_ADDRESS}$"), address)
+        .when(original.rlike(rf"^(?:{_ADDRESS_6})$"), address_6)
         .when(entity.startswith("+"), phone)
+        .when(original.rlike(rf"^(?:{_CARD})$"), _checked(original, _reshaped(entity, stream)))
         .otherwise(_reshaped(entity, stream))
     )
 
@@ -128,6 +145,27 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         )
 
 
+def _with_bare_names(texts: DataFrame) -> DataFrame:
+    """Replaces the surnames in ``names`` (entity, surrogate) where they stand alone in ``woven``.
+
+    One pass over the text for all its names, longest first. Surrogates are no
+    entities, so those set before stay.
+    """
+    alternatives = F.array_join(F.transform("names", lambda n: n["entity"]), "|")
+    pattern = F.concat(F.lit(rf"{_EDGE}(?=\p{{Lu}})(?:"), alternatives, F.lit(f"){_END}"))
+    by_name = F.map_from_entries(F.transform("names", lambda n: F.struct(n["entity"], n["surrogate"])))
+    named = F.size("names") > 0
+    found = F.regexp_extract_all("woven", F.col("pattern"), F.lit(0))
+    bare = F.transform("bare", lambda name: F.try_element_at(F.col("by_name"), name))
+    pieces = F.zip_with(F.split("woven", F.col("pattern"), -1), bare, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    return (
+        texts.withColumn("pattern", F.when(named, pattern))
+        .withColumn("by_name", F.when(named, by_name))
+        .withColumn("bare", F.when(named, found))
+        .withColumn("woven", F.when(F.size("bare") > 0, F.array_join(pieces, "")).otherwise(F.col("woven")))
+    )
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """The documents with personal data replaced.
 
@@ -151,16 +189,24 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     )
     surrogates = distinct_surrogates(mentions.select("entity"), key)
     new_head = F.coalesce(F.concat(F.try_element_at(names, F.rtrim("head")), F.lit(" ")), F.col("head"))
+    given_names = [name for line in GIVEN_NAMES for name in line]
+    surname = F.col("entity").rlike(r"^\p{Lu}[\p{L}'-]+$") & ~F.col("entity").isin(given_names)
+    longest_first = F.struct((-F.length("entity")).alias("order"), "entity", "surrogate")
     replacements = (
         mentions.join(surrogates, "entity")
         .groupBy("document")
-        .agg(F.array_sort(F.collect_list(F.struct("place", F.concat(new_head, "surrogate").alias("new")))).alias("new"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("place", F.concat(new_head, "surrogate").alias("new")))).alias("new"),
+            F.array_sort(F.collect_set(F.when(surname, longest_first))).alias("names"),
+        )
     )
     pieces = F.split("text", ENTITY, -1)
     woven = F.array_join(F.zip_with(pieces, F.col("new.new"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))), "")
     # one plan at every size, not a broadcast while replacements are few
-    return given.join(stage(replacements, "replacements").hint("merge"), "document", "left").select(
-        "doc_id",
-        F.when(F.col("new").isNotNull(), woven).otherwise(F.col("text")).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).alias("n_entities"),
+    replaced = given.join(stage(replacements, "replacements").hint("merge"), "document", "left").withColumn(
+        "woven", F.when(F.col("new").isNotNull(), woven).otherwise(F.col("text"))
+    )
+    count = lambda mentions: F.coalesce(F.greatest(F.size(mentions), F.lit(0)), F.lit(0))
+    return _with_bare_names(replaced).select(
+        "doc_id", F.col("woven").alias("text"), (count("new") + count("bare")).alias("n_entities")
     )

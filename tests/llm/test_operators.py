@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on small tables made up for the tests."""
 
+import ipaddress
 import random
 import re
 import zlib
@@ -298,6 +299,24 @@ def test_plain_telephone_numbers_are_replaced(spark):
     assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3}\.\d{3}\.\d{4}\.", first) and "555-0147" not in first and second == texts[1]
 
 
+def test_names_that_return_alone_and_numbers_that_name_nobody(spark):
+    texts = [  # personal data made up for the test
+        "Mr. Smith met Mrs. Smith-Jones. Smith left; Smith-Jones and the smith stayed, Smithson too.",
+        "at 1700000000000 ms, version 1.2.3.4, 12:30:45, add::bed", "Smith alone",
+        "from fe80::1ff:2 or 2001:db8:0:0:1:0:0:1.", "card 4539 1488 0343 6467 or 4539148803436467",
+    ]
+    found = {r.doc_id: r for r in surrogates.pseudonymize(table(spark, texts), "key").collect()}
+    assert [found[i].n_entities for i in range(5)] == [4, 0, 0, 2, 2]
+    assert [found[i].text for i in (1, 2)] == texts[1:3]
+    one, two = re.match(r"Mr\. (\w+) met Mrs\. ([\w-]+)\.", found[0].text).groups()
+    assert found[0].text.endswith(f". {one} left; {two} and the smith stayed, Smithson too.") and "Smith" not in (one, two)
+    addresses = re.fullmatch(r"from (\S+) or (\S+)\.", found[3].text).groups()
+    assert all(ipaddress.ip_address(a).version == 6 and a not in texts[3] for a in addresses)
+    for number in re.fullmatch(r"card (\d{4} \d{4} \d{4} \d{4}) or (\d{16})", found[4].text).groups():
+        digits = [int(d) for d in number.replace(" ", "")]
+        assert sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0 and number not in texts[4]
+
+
 def test_every_entity_gets_a_surrogate_where_its_shape_has_few(spark):
     names = [f"{c}--" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] + [f"{c}{v}" for c in "BCDFGHJKLMNPRSTV" for v in "aeiou"]
     names += [f"{c}@{d}.com" for c in "bcdfghjklm" for d in "bcdfghjklm"]  # made up for the test
