@@ -241,6 +241,12 @@ def test_pool_full_forecast(spark, root, read):
         assert day == expected[series][0] and forecast == pytest.approx(expected[series][1])
 
 
+def test_a_series_is_fitted_once_for_its_forecast(spark, data_dir):
+    forecast = queries.pool_full_forecast(spark, f"{data_dir}/sf0.001")
+    plan = forecast._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
 def test_clock_drift(spark, root):
     recs = accepted(records(queries.topic(spark, root), ("event_ms", "broker_ts", "sensor_id"), None))
     rows = defaultdict(list)
