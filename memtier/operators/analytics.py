@@ -223,32 +223,39 @@ def memory_pressure_alerts(readings: DataFrame, threshold: int = 90, min_reading
 
     Takes readings with sensor_id; those of one pool, device and time count as
     one, the greatest. Readings between the same two lower ones have seen the
-    same number of lower ones, which names their spell. That number is counted
-    within each hour and added up over the hours, so the readings of a busy
-    device are never sorted in one task.
+    same number of lower ones, which names their spell. Spells are first found
+    within each day, where the lower readings shrink to their number, and then
+    joined over the days, so the readings of a busy device are never sorted in
+    one task and all are shuffled once.
     """
     pool = ("sensor_id", "key")
     high = F.col("v") >= threshold
-    hour = utc_hour(F.col("ts"))
-    seen = readings.where(F.col("sensor_id").isNotNull()).groupBy(*pool, "ts").agg(F.max("v").alias("v"))
-    seen = seen.withColumn("hour", hour)
-    earlier = Window.partitionBy(*pool).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        seen.groupBy(*pool, "hour")
-        .agg(F.count_if(~high).alias("lower"))
-        .select(*pool, "hour", F.coalesce(F.sum("lower").over(earlier), F.lit(0)).alias("lower_before"))
+    within = Window.partitionBy(*pool, "day").orderBy("ts", F.desc("v"))
+    seen = (
+        readings.where(F.col("sensor_id").isNotNull())
+        .select(*pool, F.unix_date(utc_day(F.col("ts"))).alias("day"), "ts", "v")
+        .withColumn("again", F.lag("ts").over(within) == F.col("ts"))
+        .where(~F.coalesce("again", F.lit(False)))
     )
-    within = Window.partitionBy(*pool, "hour").orderBy("ts")
+    earlier = Window.partitionBy(*pool).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     return (
-        seen.withColumn("lower", F.count_if(~high).over(within))
-        .where(high)
-        .join(hours, [*pool, "hour"])
-        .groupBy(*pool, (F.col("lower_before") + F.col("lower")).alias("spell"))
+        seen.withColumn("before", F.count_if(~high).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*pool, "day", F.when(high, F.col("before")).alias("before"))
         .agg(
             F.min("ts").alias("started"),
             F.max("ts").alias("ended"),
-            F.count("*").alias("n_readings"),
+            F.count_if(high).alias("n_readings"),
             F.max("v").alias("peak"),
+            F.count_if(~high).alias("lower"),
+        )
+        .withColumn("spell", F.col("before") + F.coalesce(F.sum("lower").over(earlier), F.lit(0)))
+        .where(F.col("n_readings") > 0)
+        .groupBy(*pool, "spell")
+        .agg(
+            F.min("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.sum("n_readings").alias("n_readings"),
+            F.max("peak").alias("peak"),
         )
         .where(F.col("n_readings") >= min_readings)
         .drop("spell")

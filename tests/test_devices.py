@@ -213,6 +213,16 @@ def test_alerts_keep_their_rows_and_find_the_last_point(spark, root):
     assert expected and sorted(found, key=str) == sorted(expected, key=str)
 
 
+def parses(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_alerts_parse_no_message_twice(spark, data_dir):
+    small = f"{data_dir}/sf0.001"
+    assert parses(queries.memory_pressure_alerts(spark, small)) == 1
+    assert parses(queries.alerts_with_context(spark, small)) == 0  # the alerts are written first
+
+
 def test_pool_full_forecast(spark, root, read):
     daily = defaultdict(dict)
     for sensor, key, _, ts, allocated, size in read:
