@@ -217,10 +217,11 @@ def parses(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
 
 
-def test_alerts_parse_no_message_twice(spark, data_dir):
+def test_alerts_and_the_health_report_parse_no_message_twice(spark, data_dir):
     small = f"{data_dir}/sf0.001"
     assert parses(queries.memory_pressure_alerts(spark, small)) == 1
     assert parses(queries.alerts_with_context(spark, small)) == 0  # the alerts are written first
+    assert parses(queries.device_health_report(spark, small)) == 0  # so are the parsed records
 
 
 def test_pool_full_forecast(spark, root, read):
