@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from memtier.functions.numbers import exact_sum
 from memtier.operators import rollup, stats, tiers
 
 BASE = 1704067200000  # 2024-01-01 00:00:00 UTC in ms
@@ -130,3 +131,10 @@ def test_daily_runs_match_sequential_refreshes(spark):
         if out:
             anchor = max(anchor, max((BASE + r[1]) * 1000 for r in out))
     assert got == sorted(want)
+
+
+def test_sums_are_exact_and_add_no_decimals(spark):
+    values = [2**63 - 1, 2**63 - 1, -1, None, 5, -(2**32), 2**32 - 1]
+    sums = spark.createDataFrame([(v,) for v in values] + [(-(2**63),)] * 5, "v long").agg(exact_sum(F.col("v")).alias("total"))
+    assert sums.first()[0] == sum(v for v in values if v is not None) - 5 * 2**63
+    assert "sum(cast" not in sums._jdf.queryExecution().optimizedPlan().toString()
