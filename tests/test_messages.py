@@ -148,3 +148,10 @@ def test_one_json_parse_per_message(spark):
     ]
     for df in plans:
         assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_members_not_in_use_are_not_parsed(spark):
+    found = messages.readings(topic_rows(spark, [H('{"name":"a","utilization":5,"allocated":"x"}')]))
+    assert [(r.key, r.v) for r in found.collect()] == [("a", 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "utilization" in plan and "allocated" not in plan and "sensor_id" not in plan

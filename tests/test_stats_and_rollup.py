@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from memtier.functions.numbers import exact_sum
+from memtier.functions.numbers import exact_average, exact_sum
 from memtier.operators import rollup, stats, tiers
 
 BASE = 1704067200000  # 2024-01-01 00:00:00 UTC in ms
@@ -138,3 +138,11 @@ def test_sums_are_exact_and_add_no_decimals(spark):
     sums = spark.createDataFrame([(v,) for v in values] + [(-(2**63),)] * 5, "v long").agg(exact_sum(F.col("v")).alias("total"))
     assert sums.first()[0] == sum(v for v in values if v is not None) - 5 * 2**63
     assert "sum(cast" not in sums._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_averages_are_exact_for_small_and_large_totals(spark):
+    groups = {"a": [-7, 0], "b": [2**63 - 1] * 3, "c": [-(2**63)] * 2 + [1], "d": [2**62 - 1, 2], "e": [-(2**62), -1], "f": [None]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "key string, v long")
+    found = dict(rows.groupBy("key").agg(exact_average(F.col("v"))).collect())
+    toward_zero = lambda total, n: abs(total) // n * (1 if total > 0 else -1)
+    assert found == {k: None if v == [None] else toward_zero(sum(v), len(v)) for k, v in groups.items()}
