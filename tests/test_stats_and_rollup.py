@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from memtier.functions.numbers import exact_average, exact_sum
 from memtier.operators import rollup, stats, tiers
+from memtier.sources.tables import partitions_for
 
 BASE = 1704067200000  # 2024-01-01 00:00:00 UTC in ms
 UTC = dt.timezone.utc
@@ -146,3 +147,14 @@ def test_averages_are_exact_for_small_and_large_totals(spark):
     found = dict(rows.groupBy("key").agg(exact_average(F.col("v"))).collect())
     toward_zero = lambda total, n: abs(total) // n * (1 if total > 0 else -1)
     assert found == {k: None if v == [None] else toward_zero(sum(v), len(v)) for k, v in groups.items()}
+
+
+def test_windows_are_reduced_in_as_many_parts_as_the_rows_need(spark):
+    assert partitions_for(spark.range(1001), most=20) == 51
+    rows = [("d", "a", 5, 1000), ("d", "a", 8, 59000), ("e", "a", 1, 1000), ("d", "a", 3, 60000)]
+    readings = spark.createDataFrame(rows, "sensor string, key string, v long, ms long").withColumn("ts", F.timestamp_millis("ms"))
+    out = stats.tumbling_stats(readings, 60000, ("sensor", "key"), partitions=51)
+    found = out.select("sensor", F.unix_millis("time"), "min_value", "max_value", "avg_value").collect()
+    assert sorted(map(tuple, found)) == [("d", 60000, 5, 8, 6), ("d", 120000, 3, 3, 3), ("e", 60000, 1, 1, 1)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 51)" in plan
