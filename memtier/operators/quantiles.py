@@ -26,10 +26,16 @@ from memtier.schemas import MINUTE_MS
 POINTS = 256
 
 
-def window_summaries(readings: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
-    """One summary of the utilization per key and window: key, time (its end) and summary."""
+def window_summaries(readings: DataFrame, size_ms: int = MINUTE_MS, partitions: int | None = None) -> DataFrame:
+    """One summary of the utilization per key and window: key, time (its end) and summary.
+
+    The readings are dealt by window into ``partitions`` parts, once for all
+    steps; more parts take less memory each.
+    """
     window = ("key", "time")
-    counts = readings.groupBy("key", window_end(F.col("ts"), size_ms).alias("time"), "v").agg(F.count("*").alias("n"))
+    windowed = readings.select("key", window_end(F.col("ts"), size_ms).alias("time"), "v")
+    dealt = windowed.repartition(partitions, *window) if partitions else windowed.repartition(*window)
+    counts = dealt.groupBy(*window, "v").agg(F.count("*").alias("n"))
     inside = Window.partitionBy(*window)
     total = F.sum("n").over(inside)
     share = F.call_function("div", F.sum("n").over(inside.orderBy("v")) * POINTS, total)

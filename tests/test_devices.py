@@ -324,3 +324,12 @@ def test_charts_keep_the_largest_triangles(spark, data_dir):
     whole = {r.key: r.n for r in queries.unpack_metrics(spark, root).groupBy("key").agg(F.count("*").alias("n")).collect()}
     cut = {r.key: r.n for r in queries.chart_points(spark, root, 50).groupBy("key").agg(F.count("*").alias("n")).collect()}
     assert cut == {key: min(n, 50) for key, n in whole.items()}
+
+
+def test_summaries_are_made_in_as_many_parts_as_asked(spark):
+    time = dt.datetime(2026, 3, 2, 5, 0, 30, tzinfo=dt.timezone.utc)
+    readings = spark.createDataFrame([("a", 5, time), ("a", 5, time), ("a", 7, time)], "key string, v long, ts timestamp")
+    found = quantiles.window_summaries(readings, partitions=51)
+    assert [tuple(p) for p in found.first()["summary"]] == [(5, 2), (7, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and ", 51)" in plan
