@@ -284,3 +284,14 @@ def test_tiers_stand_in_tables_of_a_connector(spark, run):
     assert spark.read.parquet(f"{run}/fine").columns == TIER.fieldNames()
     assert [(r.min_value, r.max_value) for r in jobs.refresh_rollup(spark, fine, coarse).collect()] == [(0, 2)]
     assert jobs.repair_rollup(spark, fine, coarse).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(60000,), (1000, 60000)])
+def test_a_micro_batch_writes_a_day_to_one_small_file(spark, run, sizes):
+    groups = [[record(b, [(f"pool {i}", i + b) for i in range(200)])] for b in range(2)]
+    paths = {size: f"{run}/{size}" for size in sizes}
+    sj.start_tier_stream(in_batches(spark, run, groups), paths, f"{run}/checkpoint").awaitTermination()
+    for path in paths.values():
+        assert len(glob.glob(f"{path}/day=*/*.parquet")) == len(groups)
+        points = tiers.current_points(read_tier(spark, path))
+        assert sorted((r.min_value, r.max_value) for r in points.collect()) == [(i, i + 1) for i in range(200)]
