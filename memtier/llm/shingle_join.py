@@ -22,7 +22,6 @@ so no link is lost and no bucket has to fit into one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -38,6 +37,7 @@ from memtier.llm.staging import stage
 
 SKETCH = "struct<size: long, digest: binary, cells: array<long>>"
 SET = "struct<size: long, hashes: binary, bits: binary>"
+PAIR = ["a", "b", "group_a", "group_b"]
 BLOCK = 4096
 
 
@@ -122,25 +122,26 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
 
 
 def _near_pairs(percent: int, spanning: bool):
-    """Pairs of a bucket's documents from different groups whose bit sketches are near enough.
+    """Pairs of a bucket's documents from different groups whose bit sketches are near enough, with their groups.
 
     With ``spanning`` the groups of a pair count as one from then on, so there
     are fewer pairs than documents.
     """
 
-    def pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, int]]:
+    def pairs(ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> Iterator[tuple[int, ...]]:
         width = min(map(len, bits)) // 8
         sketches = np.stack([_folded(b, width) for b in bits])
         names, counts = np.unique(groups, return_counts=True)
         order = np.argsort(groups == names[counts.argmax()], kind="stable")
         ids, groups, sizes, sketches = ids[order], groups[order], sizes[order], sketches[order]
+        given = groups.copy()
         for i in range(len(ids) - counts.max()):  # the largest group comes last and is not held against itself
             others = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
             apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1, dtype=np.int64)
             near = apart <= most_apart(sizes[others] + sizes[i], percent)
             for j in others[near][np.argsort(apart[near], kind="stable")].tolist():
                 if groups[j] != groups[i]:
-                    yield int(ids[i]), int(ids[j])
+                    yield int(ids[i]), int(ids[j]), int(given[i]), int(given[j])
                     if spanning:
                         groups[groups == groups[j]] = groups[i]
 
@@ -150,13 +151,13 @@ def _near_pairs(percent: int, spanning: bool):
             ids, groups, sizes, bits = list(zip(*bucket, strict=True))[3:]
             found = list(pairs(np.array(ids), np.array(groups), np.array(sizes), bits))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], PAIR)
 
     return search
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    """Links between the groups of the pairs whose whole shingle sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -168,26 +169,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series([judge(a, b) for a, b in zip(left, right, strict=True)], dtype=bool)
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("hashes").alias(f"set_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select("a", "b")
-
-
-def _grouped(members: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Adds the group that each member belongs to by the links found so far."""
-    if links is None:
-        return members.withColumn("group", F.col("id"))
-    groups = connected_components(links)
-    return members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("group")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("set_a", "set_b")).select(
+        F.col("group_a").alias("a"), F.col("group_b").alias("b")
     )
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """One pair for each document: with the leader it shares most buckets with, if that is of another group."""
-    leader = F.min_by(F.struct("id", "group"), F.xxhash64("id")).alias("leader")
-    leaders = members.groupBy("key").agg(leader, F.min("group").alias("least"), F.max("group").alias("most"))
-    held = members.join(leaders.where("least < most"), "key").where("group <> leader.group")
-    shared = held.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b")).agg(F.count("*").alias("n"))
-    return shared.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    """One pair for each document: with the leader it shares most buckets with.
+
+    A bucket is led by its least id, so what is found already links to the least node.
+    """
+    held = members.join(members.groupBy("key").agg(F.min("id").alias("b")), "key").where("id <> b")
+    shared = held.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("n"))
+    pairs = shared.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
+    return pairs.select("a", "b", F.col("a").alias("group_a"), F.col("b").alias("group_b"))
 
 
 def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int, spanning: bool) -> DataFrame:
@@ -208,7 +203,7 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int, spanning
         .select("key", "i", "j", "id", "group", "size", "bits")
         .repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j")
-        .mapInArrow(_near_pairs(percent, spanning), "a long, b long")
+        .mapInArrow(_near_pairs(percent, spanning), ", ".join(f"{c} long" for c in PAIR))
         .distinct()
     )
 
@@ -237,19 +232,16 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
     members = stage(cells.join(shared.select("key"), "key", "left_semi").distinct(), "shingle-buckets")
     whole = stage(_whole_sets(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle), "shingle-hashes")
 
-    found: list[DataFrame] = []
-    for candidates in (
-        _leader_pairs,
-        lambda grouped: _remaining_pairs(grouped, whole, percent, spanning=True),
-        lambda grouped: _remaining_pairs(grouped, whole, percent, spanning=False),
-    ):
-        grouped = stage(_grouped(members, reduce(DataFrame.union, found) if found else None), "shingle-grouped")
-        found.append(stage(_verified(candidates(grouped), whole, percent), "shingle-links"))
-    groups = connected_components(reduce(DataFrame.union, found))
+    groups = connected_components(_verified(_leader_pairs(members), whole, percent))
+    for spanning in (True, False):
+        known = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        grouped = stage(known.select("key", "id", F.coalesce("component", "id").alias("group")), "shingle-grouped")
+        links = _verified(_remaining_pairs(grouped, whole, percent, spanning), whole, percent)
+        groups = connected_components(links.union(groups))
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         "digest", F.coalesce("component", "id").alias("component_id")
     )
-    return rows.join(stage(named, "shingle-groups"), "digest", "left").select(
+    return rows.join(named, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
